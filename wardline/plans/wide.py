@@ -91,11 +91,21 @@ def write_schema_only(spark: SparkSession, wide: DataFrame, table: str) -> DataF
     return create_empty_table(spark, wide.schema, table)
 
 
+def write_tasks(df: DataFrame) -> int:
+    """Number of write tasks for a laid-out table: the session's shuffle width.
+
+    The count is given explicitly so that adaptive execution does not merge
+    the range partitions of a small input into one task, which would then
+    write every storage partition alone.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _dated(wide: DataFrame) -> DataFrame:
     # Range-partition on the date (ties split by encounter) so each task writes
     # a few neighbouring partitions and no single hot day lands in one task.
     return wide.where(F.col("admit_date").isNotNull()).repartitionByRange(
-        F.col("admit_date"), F.col("encounter_id")
+        write_tasks(wide), F.col("admit_date"), F.col("encounter_id")
     )
 
 
@@ -130,7 +140,7 @@ def write_clustered(wide: DataFrame, table: str) -> DataFrame:
     most files and row groups.
     """
     laid_out = wide.repartitionByRange(
-        F.col("admit_date").asc_nulls_first(), F.col("encounter_id")
+        write_tasks(wide), F.col("admit_date").asc_nulls_first(), F.col("encounter_id")
     ).sortWithinPartitions(F.col("admit_date").asc_nulls_first(), F.col("admit_ts"))
     return replace_table(laid_out, table)
 
