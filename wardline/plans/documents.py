@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.sequence import sequential_ids
 from wardline.session import Workspace, configure
-from wardline.sinks.tables import drop_table, replace_table
+from wardline.sinks.tables import replace_table, swap_in
 from wardline.sources.landing import landed_files, text_lines, with_text
 
 
@@ -134,21 +134,6 @@ def promote_identifier(docs: DataFrame) -> DataFrame:
     )
 
 
-def replace_with(spark: SparkSession, table: str, updated: DataFrame) -> DataFrame:
-    """Store ``updated`` (derived from ``table``) in place of ``table``.
-
-    Parquet tables cannot be rewritten while they are read, so the new rows
-    are written beside the old table, which is then dropped, and the new
-    table takes its name.  Between the drop and the rename the name is absent.
-    """
-    staging = f"{table[:-1]}__next`" if table.endswith("`") else f"{table}__next"
-    drop_table(spark, staging)
-    replace_table(updated, staging)
-    drop_table(spark, table)
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    return spark.table(table)
-
-
 # --- jobs ------------------------------------------------------------------------
 
 
@@ -200,4 +185,4 @@ def promote_json_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace.fresh(spark, "fhir")
     table = ws.table("fhir")
     stored = _load_lines(spark, source_dir, ws)
-    return replace_with(spark, table, promote_identifier(stored))
+    return swap_in(spark, table, promote_identifier(stored))

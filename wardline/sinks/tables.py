@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -41,3 +42,69 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table.replace("`", ""))
+
+
+def swap_in(spark: SparkSession, table: str, updated: DataFrame) -> DataFrame:
+    """Store ``updated`` (which may be derived from ``table``) in place of ``table``.
+
+    Parquet tables cannot be rewritten while they are read, so the new rows
+    are written beside the old table, which is then dropped, and the new
+    table takes its name.  Between the drop and the rename the name is absent.
+    """
+    staging = f"{table[:-1]}__next`" if table.endswith("`") else f"{table}__next"
+    drop_table(spark, staging)
+    replace_table(updated, staging)
+    drop_table(spark, table)
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    return spark.table(table)
+
+
+class AppendRefused(ValueError):
+    """Raised when a batch cannot be appended without breaking the target's layout or key."""
+
+
+def append_by_name(batch: DataFrame, table: str, key: str) -> DataFrame:
+    """Append ``batch`` to ``table`` matching columns by name, all or nothing.
+
+    A batch column the table lacks refuses the append; a table column the
+    batch lacks is filled with null.  Before writing, the batch keys are
+    checked together with the stored ones: a null key, a key repeated in the
+    batch or a key already stored refuses the whole append.
+    """
+    spark = batch.sparkSession
+    target = spark.table(table)
+    extra = [c for c in batch.columns if c not in target.columns]
+    if extra:
+        raise AppendRefused(f"{table}: batch has columns the table lacks: {extra}")
+    aligned = batch.select(
+        *[
+            (F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.schema.fields
+        ]
+    )
+    keys = aligned.select(key)
+    problems = (
+        keys.groupBy(key)
+        .count()
+        .where(F.col(key).isNull() | (F.col("count") > 1))
+        .select(key)
+        .unionByName(keys.join(target.select(key), key, "left_semi"))
+        .limit(1)
+        .collect()
+    )
+    if problems:
+        raise AppendRefused(f"{table}: key {key} null, repeated or already stored: {problems[0][0]}")
+    aligned.write.mode("append").format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for (by column position)."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, previous if previous is not None else "static")
