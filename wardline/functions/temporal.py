@@ -7,13 +7,19 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Time of day as fixed-width text (15 characters), so it sorts like the time itself.
-TIME_OF_DAY_FORMAT = "HH:mm:ss.SSSSSS"
-
 
 def time_of_day(ts: Column) -> Column:
-    """Time-of-day part of a timestamp as ``HH:MM:SS.ffffff``; null stays null."""
-    return F.date_format(ts, TIME_OF_DAY_FORMAT)
+    """Time-of-day part of a timestamp as ``HH:MM:SS.ffffff``; null stays null.
+
+    Built from the fields of a timestamp without zone (seconds with their
+    six fractional digits), so no session time zone and no daylight-saving
+    gap is involved.
+    """
+    micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("int")
+    text = F.format_string(
+        "%02d:%02d:%02d.%06d", F.hour(ts), F.minute(ts), (micros / 1_000_000).cast("int"), micros % 1_000_000
+    )
+    return F.when(ts.isNotNull(), text)
 
 
 def split_timestamp(ts_col: str, prefix: str) -> list[Column]:
