@@ -130,3 +130,20 @@ def test_manifest(spark):
     assert rows[("year", "pat_enc_2016")] == (dt.date(2016, 1, 1), dt.date(2017, 1, 1))
     assert rows[("day", "pat_enc_2016_02_29")] == (dt.date(2016, 2, 29), dt.date(2016, 3, 1))
     assert rows[("day", "pat_enc_2014_12_31")] == (dt.date(2014, 12, 31), dt.date(2015, 1, 1))
+
+
+def test_dated_and_undated_rows_partition_the_wide_rows(spark):
+    p, e = patients(spark), encounters(spark)
+    whole = sorted(map(tuple, wide.wide_rows(p, e, hot=[]).collect()), key=repr)
+    parts = wide.dated_rows(p, e).unionByName(wide.undated_rows(p, e))
+    assert sorted(map(tuple, parts.collect()), key=repr) == whole
+    assert wide.undated_rows(p, e).where("admit_date IS NOT NULL").count() == 0
+
+
+def test_load_yearly_matches_write_yearly(spark, ws):
+    p, e = patients(spark), encounters(spark)
+    a = wide.load_yearly_partitions(p, e, ws.table("a"), ws.table("qa"))
+    b = wide.write_yearly_partitions(wide.wide_rows(p, e, hot=[]), ws.table("b"), ws.table("qb"))
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    qa = sorted(map(tuple, spark.table(ws.table("qa")).collect()), key=repr)
+    assert qa == sorted(map(tuple, spark.table(ws.table("qb")).collect()), key=repr)

@@ -74,6 +74,31 @@ def wide_columns(patients: DataFrame) -> list[str]:
     return [*patients.columns, *ENCOUNTER_COLUMNS]
 
 
+def dated_rows(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Wide rows with an admit date: matched pairs of dated encounters only.
+
+    The date predicate reaches the encounters scan, and no unmatched patient
+    can have a date, so an inner join gives exactly these rows.
+    """
+    return wide_rows(patients, encounters.where(F.col("admit_date").isNotNull()), how="inner")
+
+
+def undated_rows(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Wide rows without an admit date: undated encounters with their patients, and patients with no encounter.
+
+    Together with :func:`dated_rows` these are exactly the wide rows, computed
+    without a second full join: the undated encounters are a pushed-down
+    filter, and childless patients come from an anti join against the
+    distinct encounter patient ids (aggregated map-side).
+    """
+    undated = wide_rows(patients, encounters.where(F.col("admit_date").isNull()), how="inner")
+    with_visits = encounters.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    childless = patients.join(with_visits, "patient_id", "left_anti")
+    side = _encounter_side(encounters)
+    empty_encounter = [F.lit(None).cast(side.schema[c].dataType).alias(c) for c in ENCOUNTER_COLUMNS]
+    return undated.unionByName(childless.select(*patients.columns, *empty_encounter))
+
+
 # --- layouts -----------------------------------------------------------------
 
 
@@ -120,6 +145,24 @@ def write_yearly_partitions(wide: DataFrame, table: str, quarantine_table: str)
     return replace_table(dated, table, partition_by=["admit_year"])
 
 
+def load_yearly_partitions(patients: DataFrame, encounters: DataFrame, table: str, quarantine_table: str) -> DataFrame:
+    """Build the wide rows from their sources and store them partitioned by admit year.
+
+    Same result as :func:`write_yearly_partitions` over :func:`wide_rows`,
+    with the quarantined rows computed without repeating the full join.
+    """
+    replace_table(undated_rows(patients, encounters), quarantine_table)
+    dated = _dated(dated_rows(patients, encounters)).withColumn("admit_year", F.year("admit_date"))
+    return replace_table(dated, table, partition_by=["admit_year"])
+
+
+def load_daily_partitions(patients: DataFrame, encounters: DataFrame, table: str, quarantine_table: str) -> DataFrame:
+    """Build the wide rows from their sources and store them with one partition per admit day."""
+    replace_table(undated_rows(patients, encounters), quarantine_table)
+    stored = replace_table(_dated(dated_rows(patients, encounters)), table, partition_by=["admit_date"])
+    return stored.select(*wide_columns(patients))
+
+
 def write_daily_partitions(wide: DataFrame, table: str, quarantine_table: str) -> DataFrame:
     """Store dated wide rows with one storage partition per admit day.
 
@@ -301,18 +344,14 @@ def yearly_partitioned_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the wide rows partitioned by admit year; undated rows are quarantined."""
     patients, encounters = _inputs(spark, source_dir)
     ws = Workspace.fresh(spark, "wide")
-    return write_yearly_partitions(
-        wide_rows(patients, encounters), ws.table("pat_enc"), ws.table("pat_enc_undated")
-    )
+    return load_yearly_partitions(patients, encounters, ws.table("pat_enc"), ws.table("pat_enc_undated"))
 
 
 def daily_partitioned_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the wide rows with one partition per admit day; undated rows are quarantined."""
     patients, encounters = _inputs(spark, source_dir)
     ws = Workspace.fresh(spark, "wide")
-    return write_daily_partitions(
-        wide_rows(patients, encounters), ws.table("pat_enc_daily"), ws.table("pat_enc_undated")
-    )
+    return load_daily_partitions(patients, encounters, ws.table("pat_enc_daily"), ws.table("pat_enc_undated"))
 
 
 def partition_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,7 +365,7 @@ def partition_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     patients, encounters = _inputs(spark, source_dir)
     ws = Workspace.fresh(spark, "wide")
     table = ws.table("pat_enc")
-    write_yearly_partitions(wide_rows(patients, encounters), table, ws.table("pat_enc_undated"))
+    load_yearly_partitions(patients, encounters, table, ws.table("pat_enc_undated"))
     return scan_year(spark, table, 2014)
 
 
