@@ -32,3 +32,64 @@ def test_ibm_float_decoding():
     got = ibm_to_ieee(raw)
     assert list(got[:5]) == [1.0, -1.0, 100.0, STRAY_ZERO, 0.0]
     assert math.isnan(got[5])
+
+
+def _ibm_bytes(values):
+    out = []
+    for x in values:
+        if math.isnan(x):
+            out.append(b"." + bytes(7))
+        elif x == 0:
+            out.append(bytes(8))
+        else:
+            m, e2 = math.frexp(abs(x))
+            e16 = -((-e2) // 4)
+            mant = int(math.ldexp(m, e2 - 4 * e16 + 56))
+            out.append((((x < 0) << 63) | ((e16 + 64) << 56) | mant).to_bytes(8, "big"))
+    return b"".join(out)
+
+
+def _transport_file(columns, rows):
+    # A minimal transport file built for the test; long names go to the labels.
+    def rec(text):
+        return text.ljust(80).encode("ascii")
+
+    head = b"".join([
+        rec("HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000"),
+        rec("SAS     SAS     SASLIB  9.4"), rec(""),
+        rec("HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140"),
+        rec("HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000"),
+        rec("SAS     TEST"), rec(""),
+        rec(f"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000{len(columns):04d}00000000000000000000"),
+    ])
+    names = b""
+    for i, name in enumerate(columns):
+        names += (
+            (1).to_bytes(2, "big") + bytes(2) + (8).to_bytes(2, "big") + (i + 1).to_bytes(2, "big")
+            + f"V{i}".ljust(8).encode() + name.ljust(40).encode() + bytes(28) + (8 * i).to_bytes(4, "big") + bytes(52)
+        )
+    names += b" " * (-len(names) % 80)
+    body = b"".join(_ibm_bytes(r) for r in rows)
+    body += b" " * (-len(body) % 80)
+    return head + names + rec("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000") + body
+
+
+def test_transport_files_split_into_ranges_round_trip(spark, tmp_path):
+    nan = float("nan")
+    rows_a = [(1.0, 0.0, nan), (2.0, -3.25, STRAY_ZERO), (3.0, 1e10, 0.1)] * 3
+    rows_b = [(10.0, 5.5, 7.0)]
+    (tmp_path / "a.xpt").write_bytes(_transport_file(["resp_id", "weight", "ratio"], rows_a))
+    (tmp_path / "b.xpt").write_bytes(_transport_file(["resp_id", "weight", "ratio"], rows_b))
+    from wardline.sources.xpt import read_xpt
+
+    df = read_xpt(spark, str(tmp_path), use_labels=True, rows_per_split=2)
+    assert df.columns == ["source_path", "resp_id", "weight", "ratio"]
+    assert df.rdd.getNumPartitions() >= 5
+    got = sorted(
+        (tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r[1:]) for r in df.collect()),
+        key=repr,
+    )
+    want = sorted(
+        (tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows_a + rows_b), key=repr
+    )
+    assert got == want

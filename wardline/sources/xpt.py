@@ -1,24 +1,27 @@
 """Decoding SAS transport (XPORT version 5) files into numeric columns.
 
-Files are read with Spark's ``binaryFile`` source and decoded in parallel by
-``mapInArrow``: each task turns whole files into Arrow batches with numpy,
-converting IBM hexadecimal floating point to IEEE doubles in bulk.  Layout:
-80-byte header records, one 140-byte descriptor per variable, then
-fixed-width observations padded with blanks to a multiple of 80 bytes.
-Numeric missing values ('.', '_' and 'A'-'Z' followed by zeros) become NaN.
-Only the first member of a file is read.  ``binaryFile`` holds one whole file
-per row, which limits a single file to 2 GB.
+Transport files have 80-byte header records, one 140-byte descriptor per
+variable, then fixed-width observations padded with blanks to a multiple of
+80 bytes.  Because observations have a fixed width, a file can be cut into
+ranges of observations that are read independently.  The ``sas_transport``
+data source does exactly that: planning lists the files and reads only their
+headers; each task reads one byte range, converts IBM hexadecimal floating
+point to IEEE doubles in bulk with numpy and returns Arrow batches (which
+keep NaN as NaN).  Numeric missing values ('.', '_' and 'A'-'Z' followed by
+zeros) become NaN.  Only the first member of a file is read.  Files are
+opened through ``pyarrow.fs``, so local and cluster file systems work alike.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 RECORD = 80
@@ -80,75 +83,148 @@ def ibm_to_ieee(raw: np.ndarray) -> np.ndarray:
     return values
 
 
-def decode(data: bytes, variables: list[dict] | None = None, data_start: int | None = None) -> pd.DataFrame:
-    """All observations of a transport file as a pandas frame."""
-    if variables is None or data_start is None:
-        variables, data_start = layout(data)
-    width = sum(v["length"] for v in variables)
-    body = np.frombuffer(data, dtype=np.uint8, offset=data_start)
-    n = len(body) // width if width else 0
-    rows = body[: n * width].reshape(n, width) if n else np.zeros((0, width), dtype=np.uint8)
-    # Trailing blank padding is not an observation.
-    while len(rows) and (rows[-1] == 0x20).all():
-        rows = rows[:-1]
-    out = {}
-    for v in variables:
-        cell = rows[:, v["offset"] : v["offset"] + v["length"]]
-        if v["numeric"]:
-            out[v["name"]] = ibm_to_ieee(np.ascontiguousarray(cell))
+def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def _list_files(path: str) -> list[str]:
+    fs, root = _filesystem(path)
+    info = fs.get_file_info(root)
+    if info.type == pafs.FileType.File:
+        return [path]
+    found = fs.get_file_info(pafs.FileSelector(root, recursive=True))
+    names = sorted(f.path for f in found if f.type == pafs.FileType.File and not f.base_name.startswith((".", "_")))
+    prefix = path[: len(path) - len(root)] if "://" in path else ""
+    return [prefix + n for n in names]
+
+
+def _header(path: str) -> tuple[list[dict], int, int]:
+    """Variables, data offset and size of a file, reading only its leading bytes."""
+    fs, p = _filesystem(path)
+    size = fs.get_file_info(p).size
+    want = 1 << 15
+    with fs.open_input_file(p) as f:
+        while True:
+            head = f.read_at(min(want, size), 0)
+            try:
+                variables, start = layout(head)
+                return variables, start, size
+            except ValueError:
+                if want >= size:
+                    raise
+                want *= 4
+
+
+def _observations(path: str, start: int, size: int, width: int) -> int:
+    """Number of observations: whole rows after ``start`` minus blank padding rows.
+
+    Padding is shorter than one 80-byte record, so only rows ending within
+    the last 80 bytes can be padding; just that tail is read.
+    """
+    total = (size - start) // width if width else 0
+    tail_rows = min(total, -(-RECORD // width) + 1)
+    if tail_rows == 0:
+        return 0
+    fs, p = _filesystem(path)
+    with fs.open_input_file(p) as f:
+        tail = f.read_at(tail_rows * width, start + (total - tail_rows) * width)
+    rows = np.frombuffer(tail, dtype=np.uint8).reshape(tail_rows, width)
+    n = total
+    for i in range(tail_rows - 1, -1, -1):
+        row_end = start + (total - tail_rows + i + 1) * width
+        if row_end > size - RECORD and (rows[i] == 0x20).all():
+            n -= 1
         else:
-            out[v["name"]] = [bytes(c).decode("latin-1").rstrip() for c in cell]
-    return pd.DataFrame(out)
+            break
+    return n
 
 
 def _column_names(variables: list[dict], use_labels: bool) -> list[str]:
     return [(v["label"] or v["name"]) if use_labels else v["name"] for v in variables]
 
 
-def _schema_of(variables: list[dict], names: list[str]) -> StructType:
-    return StructType(
-        [StructField("source_path", StringType())]
-        + [StructField(n, DoubleType() if v["numeric"] else StringType()) for n, v in zip(names, variables)]
-    )
+@dataclass
+class TransportSlice(InputPartition):
+    """One range of observations of one file."""
+
+    path: str
+    start: int
+    rows: int
+
+
+class TransportReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.rows_per_split = int(options.get("rows_per_split", 1_000_000))
+        self.schema = schema
+
+    def partitions(self) -> list[TransportSlice]:
+        slices = []
+        for path in _list_files(self.path):
+            variables, start, size = _header(path)
+            width = sum(v["length"] for v in variables)
+            total = _observations(path, start, size, width)
+            for first in range(0, total, self.rows_per_split):
+                rows = min(self.rows_per_split, total - first)
+                slices.append(TransportSlice(path, start + first * width, rows))
+        return slices or [TransportSlice(self.path, 0, 0)]
+
+    def read(self, part: TransportSlice) -> Iterator[pa.RecordBatch]:
+        if part.rows == 0:
+            return
+        variables, _, _ = _header(part.path)
+        width = sum(v["length"] for v in variables)
+        fs, p = _filesystem(part.path)
+        with fs.open_input_file(p) as f:
+            data = f.read_at(part.rows * width, part.start)
+        rows = np.frombuffer(data, dtype=np.uint8).reshape(part.rows, width)
+        arrays = [pa.array([part.path] * len(rows), pa.string())]
+        for v in variables:
+            cell = np.ascontiguousarray(rows[:, v["offset"] : v["offset"] + v["length"]])
+            if v["numeric"]:
+                arrays.append(pa.array(ibm_to_ieee(cell), pa.float64()))
+            else:
+                arrays.append(pa.array([bytes(c).decode("latin-1").rstrip() for c in cell], pa.string()))
+        yield pa.RecordBatch.from_arrays(arrays, names=self.schema.fieldNames())
+
+
+class TransportFileSource(DataSource):
+    """``spark.read.format("sas_transport")``: options path, use_labels, rows_per_split."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sas_transport"
+
+    def schema(self) -> StructType:
+        files = _list_files(self.options["path"])
+        if not files:
+            raise ValueError(f"no transport files under {self.options['path']}")
+        variables, _, _ = _header(files[0])
+        use_labels = str(self.options.get("use_labels", "false")).lower() == "true"
+        names = _column_names(variables, use_labels)
+        return StructType(
+            [StructField("source_path", StringType())]
+            + [StructField(n, DoubleType() if v["numeric"] else StringType()) for n, v in zip(names, variables)]
+        )
 
+    def reader(self, schema: StructType) -> TransportReader:
+        return TransportReader(self.options, schema)
 
-def read_xpt(spark: SparkSession, path: str, use_labels: bool = False) -> DataFrame:
-    """Decode every transport file under ``path`` (a folder or glob) into one DataFrame.
 
-    The variable layout is read in a task from the first file; every file
-    must share it.  Rows carry ``source_path``.  With ``use_labels`` the
-    columns take the variable labels (which may exceed the 8-character
-    names) where they are set.
+def read_xpt(spark: SparkSession, path: str, use_labels: bool = False, rows_per_split: int = 1_000_000) -> DataFrame:
+    """Decode every transport file under ``path`` (a file or folder) into one DataFrame.
+
+    Files must share one variable layout.  Rows carry ``source_path``.  With
+    ``use_labels`` the columns take the variable labels (which may exceed the
+    8-character names) where they are set.
     """
-    files = spark.read.format("binaryFile").load(path)
-
-    def header_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for content in b["content"]:
-                variables, _ = layout(bytes(content))
-                yield pd.DataFrame({"layout": [json.dumps(variables)]})
-                return
-
-    first = files.select("content").limit(1).mapInPandas(header_of, "layout string").collect()
-    if not first:
-        raise ValueError(f"no transport files under {path}")
-    variables = json.loads(first[0]["layout"])
-    columns = _column_names(variables, use_labels)
-    schema = _schema_of(variables, columns)
-    names = [v["name"] for v in variables]
-
-    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Arrow batches keep NaN as NaN (pandas conversion would turn it into null).
-        for b in batches:
-            for p, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
-                found, start = layout(content)
-                if [v["name"] for v in found] != names:
-                    raise ValueError(f"{p}: variables differ from the first file")
-                frame = decode(content, found, start)
-                arrays = [pa.array([p] * len(frame), pa.string())]
-                for v in found:
-                    values = frame[v["name"]]
-                    arrays.append(pa.array(values.to_numpy(), pa.float64()) if v["numeric"] else pa.array(list(values), pa.string()))
-                yield pa.RecordBatch.from_arrays(arrays, names=["source_path", *columns])
-
-    return files.select("path", "content").mapInArrow(decode_files, schema)
+    spark.dataSource.register(TransportFileSource)
+    return (
+        spark.read.format("sas_transport")
+        .option("path", path)
+        .option("use_labels", str(use_labels).lower())
+        .option("rows_per_split", str(rows_per_split))
+        .load()
+    )
