@@ -49,7 +49,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     merged = _with_year(merge_latest(affected, newest.select(*columns), KEY, VERSION))
     # Cut the lineage to the table before overwriting its partitions.
     merged = merged.select(*stored.columns).checkpoint(eager=True)
-    overwrite_partitions(merged, table)
+    kept_years = {r[0] for r in merged.select(PARTITION).distinct().collect()}
+    if set(years) <= kept_years:
+        overwrite_partitions(merged, table)
+        return
+    # A year lost all its rows (a correction moved them): a dynamic overwrite
+    # cannot empty a partition, so rewrite the table from a checkpoint.
+    whole = stored.where(~in_years).unionByName(merged).checkpoint(eager=True)
+    replace_table(whole, table, partition_by=[PARTITION])
 
 
 def ingest_encounters(
