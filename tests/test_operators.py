@@ -101,3 +101,14 @@ def test_sequential_ids_gap_free_in_order(spark):
     assert [r.row_id for r in got] == list(range(1, 501))
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
     assert [(r.d, r.k) for r in got] == expected
+
+
+def test_workspace_create_use_drop(spark):
+    from wardline.session import Workspace
+
+    ws = Workspace.fresh(spark, "scratch").use()
+    spark.range(3).write.saveAsTable("t")
+    assert spark.table(ws.table("t")).count() == 3
+    ws.drop()
+    assert not spark.catalog.databaseExists(ws.database)
+    assert spark.catalog.currentDatabase() == "default"

@@ -78,3 +78,14 @@ class Workspace:
     def folder(self, name: str) -> str:
         """A folder for file outputs (exports, stream checkpoints) of this run."""
         return f"{self.location}/files/{name}"
+
+    def use(self) -> "Workspace":
+        """Make this database the session's current one, so bare table names resolve here."""
+        self.spark.catalog.setCurrentDatabase(self.database)
+        return self
+
+    def drop(self) -> None:
+        """Drop the database and every table in it (for workspaces this run created)."""
+        if self.spark.catalog.currentDatabase() == self.database:
+            self.spark.catalog.setCurrentDatabase("default")
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
