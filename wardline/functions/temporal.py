@@ -16,10 +16,19 @@ def time_of_day(ts: Column) -> Column:
     gap is involved.
     """
     micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("int")
-    text = F.format_string(
-        "%02d:%02d:%02d.%06d", F.hour(ts), F.minute(ts), (micros / 1_000_000).cast("int"), micros % 1_000_000
+
+    def digits(c: Column, width: int) -> Column:
+        return F.lpad(c.cast("string"), width, "0")
+
+    return F.concat(
+        digits(F.hour(ts), 2),
+        F.lit(":"),
+        digits(F.minute(ts), 2),
+        F.lit(":"),
+        digits(F.floor(micros / 1_000_000), 2),
+        F.lit("."),
+        digits(micros % 1_000_000, 6),
     )
-    return F.when(ts.isNotNull(), text)
 
 
 def split_timestamp(ts_col: str, prefix: str) -> list[Column]:
