@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import anti_join
+from wardline.operators.skew import BROADCAST_ROWS, anti_join
 
 
 class KeyViolation(ValueError):
@@ -21,17 +21,27 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
     Columns: table_name, key_value (decimal text, null for the null key),
     row_count, distinct_rows (different whole rows with that key; 1 means
-    exact copies only) and problem ('duplicate' or 'null').  Whole rows are
-    counted first and then per key, both aggregated map-side, so a key held
-    by a huge number of rows never gathers them in one task.
+    exact copies only) and problem ('duplicate' or 'null').
+
+    Keys are counted first from the key column alone.  Whole rows are then
+    compared only for the offending keys: when those are few (counted), they
+    are broadcast and only their rows are shuffled; otherwise every whole row
+    is counted once.  Both counts aggregate map-side, so a key held by a huge
+    number of rows never gathers them in one task.
     """
-    whole_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    per_key = whole_rows.groupBy(key).agg(
-        F.sum("__copies").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    )
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     offenders = per_key.where(F.col(key).isNull() | (F.col("row_count") >= 2))
-    return offenders.select(
+    repeated = offenders.where(F.col(key).isNotNull()).select(key)
+    if repeated.count() <= BROADCAST_ROWS:
+        suspect = df.where(F.col(key).isNull()).unionByName(df.join(F.broadcast(repeated), key, "left_semi"))
+    else:
+        suspect = df
+    whole_rows = suspect.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_row_key = whole_rows.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    joined = offenders.join(per_row_key, offenders[key].eqNullSafe(per_row_key[key]), "inner").select(
+        offenders[key].alias(key), "row_count", "distinct_rows"
+    )
+    return joined.select(
         F.lit(table_name).alias("table_name"),
         F.col(key).cast("decimal(38,0)").cast("string").alias("key_value"),
         "row_count",

@@ -67,6 +67,17 @@ def hot_keys(
     ][:limit]
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Used for the small side of a join against a very large table (a batch
+    of keys, a set of offending keys), so the large table is joined where it
+    lies instead of being shuffled; above the bound the ordinary shuffle join
+    is kept.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def _is_hot(key: str, hot: Sequence) -> Column:
     return F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
 

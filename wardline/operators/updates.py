@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import broadcast_if_small
 from wardline.operators.versions import latest_per_key
 
 
@@ -28,7 +29,9 @@ def update_from(
     src = newest.select(
         F.col(key), F.lit(True).alias("__matched"), *[F.col(c).alias(f"__src_{c}") for c in columns if c != key]
     )
-    joined = target.join(src, key, "left")
+    # Corrections are usually few: broadcast them (after a count) so the
+    # target is not shuffled; large sources fall back to a shuffle join.
+    joined = target.join(broadcast_if_small(src), key, "left")
     matched = F.coalesce(F.col("__matched"), F.lit(False))
     return joined.select(
         *[

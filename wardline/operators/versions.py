@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import broadcast_if_small
+
 
 def _newest_first(df: DataFrame, version: str) -> Column:
     """A value that sorts ascending when ``version`` sorts descending."""
@@ -64,10 +66,13 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: str, version: str) ->
     Only keys present in the batch can change.  The batch is first reduced to
     its latest row per key; stored rows of untouched keys pass through an
     anti join and the touched keys are decided between at most two rows each.
-    Re-applying the same batch gives the same result.
+    Re-applying the same batch gives the same result.  ``batch`` is read more
+    than once, so pass a materialized batch (a table, files or a checkpoint).
     """
     newest = latest_per_key(batch, key, version)
-    touched_keys = newest.select(key)
+    # A batch is usually small next to the stored table: broadcast its keys
+    # (after counting them) so the stored rows are filtered where they lie.
+    touched_keys = broadcast_if_small(newest.select(key))
     untouched = stored.join(touched_keys, key, "left_anti")
     contenders = stored.join(touched_keys, key, "left_semi").unionByName(newest)
     decided = latest_per_key(contenders, key, version)

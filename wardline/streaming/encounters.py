@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardline.operators.skew import broadcast_if_small
 from wardline.operators.versions import latest_per_key, merge_latest
 from wardline.session import configure, shared_dir
 from wardline.sinks.tables import overwrite_partitions, replace_table, table_exists
@@ -35,7 +36,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
         return
     stored = spark.table(table)
     columns = [c for c in stored.columns if c != PARTITION]
-    touched = stored.join(newest.select(KEY), KEY, "left_semi")
+    touched = stored.join(broadcast_if_small(newest.select(KEY)), KEY, "left_semi")
     # Years of the incoming rows and of the stored rows they may replace: at
     # most one entry per calendar year (plus null), so collecting is bounded.
     years = [
