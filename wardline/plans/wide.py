@@ -20,7 +20,7 @@ from wardline.functions.temporal import (
     timestamp_in_days,
 )
 from wardline.functions.text import percent_text
-from wardline.operators.skew import join_on_hot_key
+from wardline.operators.skew import hot_keys, join_on_hot_key
 from wardline.session import Workspace, configure
 from wardline.sinks.tables import create_empty_table, replace_table
 from wardline.sources.tables import read_table
@@ -74,16 +74,16 @@ def wide_columns(patients: DataFrame) -> list[str]:
     return [*patients.columns, *ENCOUNTER_COLUMNS]
 
 
-def dated_rows(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+def dated_rows(patients: DataFrame, encounters: DataFrame, hot=None) -> DataFrame:
     """Wide rows with an admit date: matched pairs of dated encounters only.
 
     The date predicate reaches the encounters scan, and no unmatched patient
     can have a date, so an inner join gives exactly these rows.
     """
-    return wide_rows(patients, encounters.where(F.col("admit_date").isNotNull()), how="inner")
+    return wide_rows(patients, encounters.where(F.col("admit_date").isNotNull()), how="inner", hot=hot)
 
 
-def undated_rows(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+def undated_rows(patients: DataFrame, encounters: DataFrame, hot=None) -> DataFrame:
     """Wide rows without an admit date: undated encounters with their patients, and patients with no encounter.
 
     Together with :func:`dated_rows` these are exactly the wide rows, computed
@@ -91,7 +91,7 @@ def undated_rows(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     filter, and childless patients come from an anti join against the
     distinct encounter patient ids (aggregated map-side).
     """
-    undated = wide_rows(patients, encounters.where(F.col("admit_date").isNull()), how="inner")
+    undated = wide_rows(patients, encounters.where(F.col("admit_date").isNull()), how="inner", hot=hot)
     with_visits = encounters.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
     childless = patients.join(with_visits, "patient_id", "left_anti")
     side = _encounter_side(encounters)
@@ -151,15 +151,17 @@ def load_yearly_partitions(patients: DataFrame, encounters: DataFrame, table: st
     Same result as :func:`write_yearly_partitions` over :func:`wide_rows`,
     with the quarantined rows computed without repeating the full join.
     """
-    replace_table(undated_rows(patients, encounters), quarantine_table)
-    dated = _dated(dated_rows(patients, encounters)).withColumn("admit_year", F.year("admit_date"))
+    hot = hot_keys(encounters, "patient_id")
+    replace_table(undated_rows(patients, encounters, hot), quarantine_table)
+    dated = _dated(dated_rows(patients, encounters, hot)).withColumn("admit_year", F.year("admit_date"))
     return replace_table(dated, table, partition_by=["admit_year"])
 
 
 def load_daily_partitions(patients: DataFrame, encounters: DataFrame, table: str, quarantine_table: str) -> DataFrame:
     """Build the wide rows from their sources and store them with one partition per admit day."""
-    replace_table(undated_rows(patients, encounters), quarantine_table)
-    stored = replace_table(_dated(dated_rows(patients, encounters)), table, partition_by=["admit_date"])
+    hot = hot_keys(encounters, "patient_id")
+    replace_table(undated_rows(patients, encounters, hot), quarantine_table)
+    stored = replace_table(_dated(dated_rows(patients, encounters, hot)), table, partition_by=["admit_date"])
     return stored.select(*wide_columns(patients))
 
 
@@ -375,6 +377,29 @@ def period_cohort_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return period_cohort(patients, encounters, COHORT_FIRST_DAY, COHORT_LAST_DAY, gender="M")
 
 
+def period_cohort_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2014 male cohort read from the year-partitioned layout (built first).
+
+    Only the 2014 directory is listed and read; the rows equal period_cohort.
+    """
+    patients, encounters = _inputs(spark, source_dir)
+    ws = Workspace.fresh(spark, "wide")
+    stored = load_yearly_partitions(patients, encounters, ws.table("pat_enc"), ws.table("pat_enc_undated"))
+    return period_rows(stored, COHORT_FIRST_DAY, COHORT_LAST_DAY, "M", partitioned_by_year=True)
+
+
+def period_cohort_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2014 male cohort read from the admit_date-clustered layout (built first).
+
+    The date bounds reach the Parquet scan, whose file and row-group
+    statistics skip data outside 2014; the rows equal period_cohort.
+    """
+    patients, encounters = _inputs(spark, source_dir)
+    ws = Workspace.fresh(spark, "wide")
+    stored = write_clustered(wide_rows(patients, encounters), ws.table("pat_enc_clustered"))
+    return period_rows(stored, COHORT_FIRST_DAY, COHORT_LAST_DAY, "M")
+
+
 def partition_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of wide rows admitted in 2014, as percentage text."""
     patients, encounters = _inputs(spark, source_dir)
