@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.sequence import sequential_ids
-from wardline.operators.versions import latest_per_key, merge_latest
+from wardline.operators.versions import latest_per_key
 from wardline.session import Workspace, configure
 from wardline.sinks.tables import replace_table
 from wardline.sources.tables import read_table
+from wardline.streaming.encounters import merge_batch
 
 PATIENT_TIE_BREAK = ("mrn", "gender", "race", "birth_date", "zip_code")
 
@@ -24,16 +25,22 @@ def current_patients(patients: DataFrame) -> DataFrame:
     return latest_per_key(patients, "patient_id", "updated_at", PATIENT_TIE_BREAK)
 
 
+def store_current_encounters(encounters: DataFrame, table: str) -> DataFrame:
+    """Store the current version of every encounter, partitioned by admit year."""
+    current = current_encounters(encounters).withColumn("admit_year", F.year("admit_date"))
+    return replace_table(current, table, partition_by=["admit_year"])
+
+
 def upsert_encounters(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of encounter rows into the stored current-encounters ``table``.
 
-    The latest loaded_at wins per encounter; applying the same batch twice
-    changes nothing.  The merged rows are checkpointed before they replace the
-    table, since a Parquet table cannot be rewritten from itself.
+    ``table`` is partitioned by admit year (see :func:`store_current_encounters`).
+    The latest loaded_at wins per encounter and only the years holding a
+    touched encounter are rewritten; applying the same batch twice changes
+    nothing.  Returns the encounter columns of the table after the merge.
     """
-    stored = spark.table(table)
-    merged = merge_latest(stored, batch, "encounter_id", "loaded_at").checkpoint(eager=True)
-    return replace_table(merged, table)
+    merge_batch(spark, batch, table)
+    return spark.table(table).drop("admit_year")
 
 
 def number_encounters(encounters: DataFrame) -> DataFrame:

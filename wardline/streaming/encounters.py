@@ -29,8 +29,19 @@ def _with_year(df: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge one batch of encounter rows into the year-partitioned current table."""
-    newest = latest_per_key(batch, KEY, VERSION)
+    """Merge one batch of encounter rows into the year-partitioned current table.
+
+    Creates the table from the batch when it does not exist yet.  Only the
+    admit-year partitions holding a touched encounter are rewritten.
+    """
+    newest = latest_per_key(batch, KEY, VERSION).persist()
+    try:
+        _merge_newest(spark, newest, table)
+    finally:
+        newest.unpersist()
+
+
+def _merge_newest(spark: SparkSession, newest: DataFrame, table: str) -> None:
     if not table_exists(spark, table):
         replace_table(_with_year(newest), table, partition_by=[PARTITION])
         return

@@ -32,11 +32,14 @@ def _write_batch_output(df: DataFrame, table: str) -> None:
 
 def load_cases_batch(batch: DataFrame, batch_id: int, table: str, rejected_table: str) -> None:
     """Parse one batch of delivered case files; store rows and rejected paths under the batch id."""
-    files = with_text(batch.where(F.col("kind") == F.lit("cases_csv")))
-    rows, rejected = parse_typed(files, CASES_FIELDS, ",")
-    tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
-    _write_batch_output(rows.select("*", tag), table)
-    _write_batch_output(rejected.select("*", tag), rejected_table)
+    files = with_text(batch.where(F.col("kind") == F.lit("cases_csv"))).persist()
+    try:
+        rows, rejected = parse_typed(files, CASES_FIELDS, ",")
+        tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
+        _write_batch_output(rows.select("*", tag), table)
+        _write_batch_output(rejected.select("*", tag), rejected_table)
+    finally:
+        files.unpersist()
 
 
 def stream_case_files(
