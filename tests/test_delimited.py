@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from wardline.plans.loads import CASES_FIELDS, ILI_FIELDS
 from wardline.sinks.delimited import export_delimited

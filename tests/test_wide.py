@@ -147,3 +147,13 @@ def test_load_yearly_matches_write_yearly(spark, ws):
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     qa = sorted(map(tuple, spark.table(ws.table("qa")).collect()), key=repr)
     assert qa == sorted(map(tuple, spark.table(ws.table("qb")).collect()), key=repr)
+
+
+def test_daily_partitions(spark, ws):
+    p, e = patients(spark), encounters(spark)
+    a = wide.load_daily_partitions(p, e, ws.table("da"), ws.table("qa"))
+    b = wide.write_daily_partitions(wide.wide_rows(p, e, hot=[]), ws.table("db"), ws.table("qb"))
+    assert a.columns == b.columns == wide.wide_columns(p)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    assert a.where("admit_date IS NULL").count() == 0
+    assert a.select("admit_date").distinct().count() == a.where("admit_date IS NOT NULL").select("admit_date").distinct().count()

@@ -41,10 +41,6 @@ def split_timestamp(ts_col: str, prefix: str) -> list[Column]:
     ]
 
 
-def year_start(year: int) -> dt.date:
-    return dt.date(year, 1, 1)
-
-
 def timestamp_in_days(ts: Column, first_day: dt.date, last_day: dt.date) -> Column:
     """True when the calendar date of ``ts`` lies in [first_day, last_day].
 

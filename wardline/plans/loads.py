@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.session import Workspace, configure
 from wardline.sinks.tables import replace_table
@@ -103,8 +102,3 @@ def ili_inferred_load(spark: SparkSession, source_dir: str) -> DataFrame:
         _files(spark, source_dir, "ili_tsv"), "\t", ws.table("ncd_cli_ili_inferred"), month_first_dates=True
     )
     return report
-
-
-def rejected_paths(spark: SparkSession, table: str) -> list[str]:
-    """Paths recorded as rejected by a typed load."""
-    return [r[0] for r in spark.table(table).orderBy(F.col("source_path")).collect()]

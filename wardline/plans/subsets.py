@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +127,6 @@ def orphan_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-SUBSET_CUTOFF = dt.date(SUBSET_FROM_YEAR, 1, 1)
-
 LINKED_PATIENTS_SQL = """
 SELECT * FROM patients
 WHERE patient_id IN (SELECT patient_id FROM encounters WHERE admit_date >= TIMESTAMP '2010-01-01')
