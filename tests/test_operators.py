@@ -112,3 +112,11 @@ def test_workspace_create_use_drop(spark):
     ws.drop()
     assert not spark.catalog.databaseExists(ws.database)
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_left_join_keeps_hot_parents_missing_from_child(spark):
+    parent = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, p string")
+    child = spark.createDataFrame([(1, 10), (3, 30)], "k long, v long")
+    plain = sorted(map(tuple, join_on_hot_key(parent, child, "k", "left", hot=[]).collect()), key=repr)
+    routed = sorted(map(tuple, join_on_hot_key(parent, child, "k", "left", hot=[1, 2]).collect()), key=repr)
+    assert plain == routed == sorted([(1, "a", 10), (2, "b", None), (None, "c", None)], key=repr)

@@ -120,10 +120,15 @@ def join_on_hot_key(
         return parent.join(child, key, how).select(*columns)
     is_hot = _is_hot(key, hot)
     cold = parent.where(~is_hot).join(child.where(~is_hot), key, how)
-    # Every hot key occurs in the child, so hot parent rows always find a match
-    # and the inner join covers them for the left join as well.
-    warm = _hot_inner(parent.where(is_hot), child.where(is_hot), key)
-    return cold.select(*columns).unionByName(warm.select(*columns))
+    warm = _hot_inner(parent.where(is_hot), child.where(is_hot), key).select(*columns)
+    if how == "left":
+        # Hot keys given by the caller may be absent from this child: keep
+        # those parent rows too.  At most len(hot) keys, so broadcast them.
+        present = child.where(is_hot).select(key).distinct()
+        missing = parent.where(is_hot).join(F.broadcast(present), key, "left_anti")
+        empty = [F.lit(None).cast(child.schema[c].dataType).alias(c) for c in child.columns if c != key]
+        warm = warm.unionByName(missing.select(key, *[c for c in parent.columns if c != key], *empty))
+    return cold.select(*columns).unionByName(warm)
 
 
 def _filter_join(child: DataFrame, parent_keys: DataFrame, key: str, how: str, hot: Sequence | None) -> DataFrame:
