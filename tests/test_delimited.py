@@ -13,6 +13,7 @@ def files(spark, items):
 
 
 def test_typed_load_accepts_dialect_and_rejects_whole_files(spark):
+    # Made-up files, two of them deliberately broken (a bad count, a short line).
     good = CASES_HEADER + '\r\n2020-03-01," Pad, ""Q"" ",S,01001,5,\n2020-03-02,"line\nbreak",S,"",7,1\n'
     bad_value = CASES_HEADER + "\n2020-03-01,A,S,1,12a,0\n2020-03-02,B,S,2,3,0\n"
     bad_width = CASES_HEADER + "\n2020-03-01,A,S,1,3\n"
@@ -40,6 +41,7 @@ def test_inference_keeps_codes_as_text(spark):
 
 
 def test_export_round_trip_keeps_odd_values(spark, ws):
+    # Made-up rows with awkward text for the round trip.
     rows = [
         (1, "00012345", None, "", dt.datetime(2020, 1, 1, 23, 59, 59, 999999)),
         (2, ' lead', 'say "hi"', "a,b", dt.datetime(2016, 2, 29)),

@@ -12,6 +12,9 @@ E_SCHEMA = (
 L_SCHEMA = "file_id bigint, path string, kind string, encoding string, received_at timestamp_ntz, content binary"
 
 
+# Encounter rows and delivered files below are made up for the test.
+
+
 def enc(eid, admit, loaded, pulse):
     return (eid, 1, admit, None, 1, 1, 30, 120, 80, 98.6, pulse, 170.0, 70.0, loaded)
 

@@ -15,6 +15,7 @@ T = dt.datetime
 
 
 def patients(spark):
+    # Patient and encounter rows here are made up for the test.
     rows = [
         (1, "00000001", "M", "A", None, "01234", T(2019, 1, 1)),
         (1, "00000001", "M", "A", None, "01234", T(2019, 1, 1)),  # exact repeat

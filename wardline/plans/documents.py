@@ -55,13 +55,13 @@ def documents(files: DataFrame) -> DataFrame:
 def compact_documents(docs: DataFrame, folder: str, rejected_table: str) -> DataFrame:
     """Write each valid document as one single-line JSON file named by its source path.
 
-    Files go to ``folder/source_path=<path>/``; invalid documents are listed
-    in ``rejected_table``.  Returns (source_path, line) read back from the
-    written files.
+    Files go to ``folder/source_path=<path>/``; ``folder`` must not exist
+    yet.  Invalid documents are listed in ``rejected_table``.  Returns
+    (source_path, line) read back from the written files.
     """
     replace_table(docs.where(~F.col("valid")).select("source_path"), rejected_table)
     lines = docs.where(F.col("valid")).select("source_path", F.to_json("document").alias("line"))
-    lines.write.mode("overwrite").option("encoding", "UTF-8").partitionBy("source_path").text(folder)
+    lines.write.mode("errorifexists").option("encoding", "UTF-8").partitionBy("source_path").text(folder)
     back = docs.sparkSession.read.schema("line string, source_path string").text(folder)
     return back.select("source_path", "line")
 

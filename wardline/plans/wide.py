@@ -419,7 +419,7 @@ def cluster_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_clustered(wide_rows(patients, encounters), ws.table("pat_enc_clustered"))
 
 
-# --- reference SQL (DuckDB dialect) for tests of the jobs above ---------------
+# --- DuckDB SQL stating what the jobs above return, used by the tests ----------
 
 WIDE_ROWS_SQL = """
 SELECT p.*, e.encounter_id,

@@ -32,9 +32,12 @@ _COMMON = {
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as delimited text files with a header under ``path`` (replacing it)."""
+    """Write ``df`` as delimited text files with a header into the new folder ``path``.
+
+    An existing ``path`` is never replaced: the write fails and leaves it as it is.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .options(**_COMMON)
         .option("sep", sep)
         .option("nullValue", "")
