@@ -1,7 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from tests.oracle import rows_of_spark, rows_of_sql
-from wardline.plans import current, exports, marts, migration, quality, subsets, wide
+from wardline.plans import basics, current, exports, marts, migration, quality, subsets, wide
 
 CASES = [
     (wide.denormalize_encounters, wide.WIDE_ROWS_SQL),
@@ -53,3 +55,22 @@ def test_approximate_profiles_are_close(spark, small_dir):
         else:
             assert abs(r.approx_distinct - e.distinct_count) <= 0.05 * e.distinct_count
         assert r.null_fraction == pytest.approx(e.null_count / e.row_count)
+
+
+BASIC = sorted(basics.SQL)
+
+
+@pytest.mark.parametrize("name", BASIC)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_single_operation_jobs_match_sql(spark, request, folder, name):
+    path = request.getfixturevalue(folder)
+    job = getattr(basics, "semi_join_patients" if name == "semi_join" else name)
+    assert rows_of_spark(job(spark, path)) == rows_of_sql(path, basics.SQL[name])
+
+
+def test_month_first_dates_parse(spark, small_dir):
+    rows = basics.parse_date_mdy(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        month, day, year = (int(x) for x in r.week_end_text.split("/"))
+        assert r.week_end_date == dt.date(year, month, day)

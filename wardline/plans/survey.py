@@ -25,6 +25,18 @@ STRAY_ZERO = 5.397605346934028e-79
 # Fractional values must exceed ten times that to be kept by the standard rule.
 KEEP_ABOVE = 5.397605346934028e-78
 
+# Columns of the decoded demographics survey, in file order.
+SURVEY_COLUMNS = (
+    "resp_id", "cycle", "interview_status", "sex", "age_years", "age_months", "ethnic_group",
+    "ethnic_group_ext", "exam_period", "age_months_exam", "military_status", "birth_country",
+    "citizenship", "years_in_country", "education_child", "education_adult", "marital_status",
+    "pregnancy_status", "household_lang", "sp_interviewed", "sp_proxy", "sp_interpreter", "family_lang",
+    "family_proxy", "family_interpreter", "mec_lang", "mec_proxy", "mec_interpreter", "household_size",
+    "family_size", "children_under_5", "children_6_17", "adults_over_60", "ref_gender", "ref_age",
+    "ref_birth_country", "ref_education", "ref_marital", "spouse_education", "interview_weight",
+    "exam_weight", "pseudo_psu", "pseudo_stratum", "household_income", "family_income", "income_ratio",
+)
+
 # Fractional columns of the demographics survey (positions 40, 41 and 46).
 FRACTIONAL_COLUMNS = ("interview_weight", "exam_weight", "income_ratio")
 
