@@ -39,6 +39,7 @@ def document_lines(files: DataFrame) -> DataFrame:
 
 def documents(files: DataFrame) -> DataFrame:
     """One row per file: whether it is valid JSON, its top-level id and the parsed document."""
+    configure(files.sparkSession)
     parsed = files.select("source_path", parse_document(F.col("text")).alias("document"))
     id_value = F.variant_get(F.col("document"), "$.id", "variant")
     resource_id = F.when(
@@ -76,6 +77,7 @@ def load_document_lines(files: DataFrame, table: str, rejected_table: str) -> Da
     its path goes to ``rejected_table``.  Accepted lines are numbered in order
     of path, then line; ``id`` and ``system`` start as null text.
     """
+    configure(files.sparkSession)
     lines = F.filter(text_lines(F.col("text")), lambda s: s != F.lit(""))
     checked = files.select(
         "source_path",

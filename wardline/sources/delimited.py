@@ -91,43 +91,46 @@ def parse_typed(files: DataFrame, fields: list[Field], sep: str) -> tuple[DataFr
     from the declared names, a record has the wrong number of fields, or any
     value fails its declared type.  Returns ``(rows, rejected)`` where rows
     have ``source_path`` and the declared columns and ``rejected`` lists the
-    paths of rejected files.  Each record is parsed once; the checks and the
-    typed values are computed from that parse inside the file's row.
+    paths of rejected files.  Validation is a ``forall`` over the file's
+    records inside its row; accepted files are then exploded and parsed
+    again, which measured faster than carrying an array of parsed records.
     """
     n = len(fields)
     schema = _struct_schema(n)
     opts = _parse_options(sep)
     header_text = sep.join(f.name for f in fields)
 
-    def parsed_record(r: Column) -> Column:
-        p = F.from_csv(r, schema, opts)
+    def record_ok(r: Column) -> Column:
+        parsed = F.from_csv(r, schema, opts)
         ok = _field_count(r, sep) == F.lit(n)
         for i, f in enumerate(fields):
-            ok = ok & f.accepts(p[f"c{i}"])
-        return F.struct(ok.alias("ok"), p.alias("p"))
+            ok = ok & f.accepts(parsed[f"c{i}"])
+        return ok
 
-    records = F.filter(split_records(F.col("text")), lambda r: r != F.lit(""))
-    staged = files.select("source_path", records.alias("records"))
-    body = F.transform(F.slice("records", 2, 1 << 30), parsed_record)
+    records = split_records(F.col("text"))
+    staged = files.select(
+        "source_path",
+        F.filter(records, lambda r: r != F.lit("")).alias("records"),
+    )
     checked = staged.select(
         "source_path",
-        body.alias("body"),
-        F.coalesce(
+        "records",
+        (
             F.col("records").isNotNull()
             & (F.size("records") >= 1)
-            & (F.element_at("records", 1) == F.lit(header_text)),
-            F.lit(False),
-        ).alias("header_ok"),
-    ).select(
-        "source_path",
-        "body",
-        F.coalesce(F.col("header_ok") & F.forall("body", lambda b: b["ok"]), F.lit(False)).alias("accepted"),
-    )
+            & (F.element_at("records", 1) == F.lit(header_text))
+            & F.forall(F.slice("records", 2, 1 << 30), record_ok)
+        ).alias("accepted"),
+    ).withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+
     rejected = checked.where(~F.col("accepted")).select("source_path")
-    data = checked.where(F.col("accepted")).select("source_path", F.explode("body").alias("b"))
-    rows = data.select(
+    data = checked.where(F.col("accepted")).select(
+        "source_path", F.posexplode(F.col("records")).alias("pos", "record")
+    ).where(F.col("pos") > 0)
+    parsed = data.select("source_path", F.from_csv("record", schema, opts).alias("r"))
+    rows = parsed.select(
         "source_path",
-        *[f.convert(F.col("b.p")[f"c{i}"]).cast(f.spark_type).alias(f.name) for i, f in enumerate(fields)],
+        *[f.convert(F.col("r")[f"c{i}"]).cast(f.spark_type).alias(f.name) for i, f in enumerate(fields)],
     )
     return rows, rejected
 

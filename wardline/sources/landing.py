@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.session import configure
 from wardline.sources.tables import read_table
 
 # Encodings a delivery may declare, with the charset name used to decode them.
@@ -40,7 +41,11 @@ def decoded(content: Column, encoding: Column) -> Column:
 
 
 def with_text(files: DataFrame) -> DataFrame:
-    """``source_path`` and decoded ``text`` of each file, plus its receipt time."""
+    """``source_path`` and decoded ``text`` of each file, plus its receipt time.
+
+    Applies the session settings that legacy charsets need.
+    """
+    configure(files.sparkSession)
     return files.select(
         F.col("file_id"),
         F.col("path").alias("source_path"),
