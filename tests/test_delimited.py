@@ -51,3 +51,10 @@ def test_export_round_trip_keeps_odd_values(spark, ws):
     for sep, name in ((",", "csv"), ("\t", "tsv")):
         back = export_delimited(df, ws.folder(name), sep)
         assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_header_names_from_first_file(spark):
+    from wardline.sources.delimited import header_names
+
+    got = header_names(files(spark, [("b", "x,y\n1,2\n"), ("a", "date,county\r\n2020-01-01,A\n")]), ",")
+    assert got == ["date", "county"]

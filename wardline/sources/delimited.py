@@ -148,13 +148,14 @@ def parse_strings(files: DataFrame, names: list[str], sep: str) -> DataFrame:
 
 
 def header_names(files: DataFrame, sep: str) -> list[str]:
-    """Column names from the header line of the first file (by path)."""
-    first = (
-        files.select("source_path", F.element_at(split_records(F.col("text")), 1).alias("h"))
-        .orderBy("source_path")
-        .limit(1)
-        .collect()
-    )
+    """Column names from the header line of the first file (by path).
+
+    The first file is chosen before any text is processed, and only its
+    first line is split.
+    """
+    first = files.orderBy("source_path").limit(1).select(
+        F.regexp_replace(F.substring_index(F.col("text"), "\n", 1), "\r$", "").alias("h")
+    ).collect()
     if not first or first[0]["h"] is None:
         return []
     return first[0]["h"].split(sep)
