@@ -58,3 +58,21 @@ def test_header_names_from_first_file(spark):
 
     got = header_names(files(spark, [("b", "x,y\n1,2\n"), ("a", "date,county\r\n2020-01-01,A\n")]), ",")
     assert got == ["date", "county"]
+
+
+def test_export_files_follow_the_dialect(spark, ws):
+    import glob
+    import os
+
+    rows = [(1, " lead", "", None), (2, "a,b", 'q"t', "ok")]
+    df = spark.createDataFrame(rows, "id long, a string, b string, c string").repartition(2)
+    folder = ws.folder("dialect")
+    export_delimited(df, folder, ",")
+    text = ""
+    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        content = open(path).read()
+        if content:
+            assert content.startswith("id,a,b,c\n")
+            text += content
+    assert '1," lead","",\n' in text
+    assert '2,"a,b","q""t",ok\n' in text
