@@ -77,12 +77,14 @@ def ingest_encounters(
     schema: StructType,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ):
     """Run the ingest over the Parquet files in ``source_folder`` until all are consumed.
 
     Returns the finished streaming query.  Calling it again with the same
-    ``checkpoint`` processes only files not yet consumed.
+    ``checkpoint`` processes only files not yet consumed.  Each micro-batch
+    takes up to ``files_per_batch`` files, so a backlog is merged in few
+    partition rewrites.
     """
     configure(spark)
     shared_dir(spark)

@@ -49,7 +49,7 @@ def stream_case_files(
     table: str,
     rejected_table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ):
     """Run the loader over the landing rows in ``source_folder`` until all are consumed."""
     configure(spark)
