@@ -2,11 +2,18 @@
 
 In the hospital data a single placeholder patient owns a tenth of all
 encounters, and nothing stops one key from holding far more.  A plain shuffle
-join sends every row of such a key to one task.  The helpers here find the hot
-keys of the large side from a sample, route their rows through a broadcast of
-the (counted, hence bounded) matching rows of the other side, and leave all
-other keys to an ordinary shuffle join.  Results are exactly those of the plain
-join; only the physical route differs.
+join sends every row of such a key to one task.
+
+Adaptive execution (enabled by ``wardline.session.configure``) splits a
+skewed shuffle partition at run time for inner, semi and anti joins, on the
+side that holds it.  It cannot split the non-preserved side of an outer join,
+which is exactly the case of patients left-joined to encounters.  For that
+case, and whenever a caller passes a hot-key list, the helpers here route the
+hot keys themselves: they find the hot keys of the large side from a sample,
+join their rows against a broadcast of the (counted, hence bounded) matching
+rows of the other side, salting instead when that side is large too, and
+leave all other keys to an ordinary shuffle join.  Results are exactly those
+of the plain join; only the physical route differs.
 """
 
 from __future__ import annotations
@@ -111,10 +118,14 @@ def join_on_hot_key(
     ``parent`` is the side with few rows per key (for example patients) and
     ``child`` the side whose keys may be hot (encounters).  Output columns are
     the key, then the other parent columns, then the other child columns.
+    Without ``hot``, a left join samples the child for hot keys and an inner
+    join leaves skew to adaptive execution.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(child, key) if hot is None else list(hot)
+    if hot is None:
+        hot = hot_keys(child, key) if how == "left" else []
+    hot = list(hot)
     columns = [key] + [c for c in parent.columns if c != key] + [c for c in child.columns if c != key]
     if not hot:
         return parent.join(child, key, how).select(*columns)
@@ -132,8 +143,10 @@ def join_on_hot_key(
 
 
 def _filter_join(child: DataFrame, parent_keys: DataFrame, key: str, how: str, hot: Sequence | None) -> DataFrame:
+    # Parent keys are de-duplicated map-side; a hot child key is split by
+    # adaptive execution unless the caller routes it explicitly.
     keys = parent_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    hot = hot_keys(child, key) if hot is None else list(hot)
+    hot = list(hot or [])
     if not hot:
         return child.join(keys, key, how)
     is_hot = _is_hot(key, hot)
@@ -145,7 +158,10 @@ def _filter_join(child: DataFrame, parent_keys: DataFrame, key: str, how: str, h
 
 
 def semi_join(child: DataFrame, parent_keys: DataFrame, key: str, hot: Sequence | None = None) -> DataFrame:
-    """Rows of ``child`` whose non-null ``key`` occurs in ``parent_keys``, each kept once."""
+    """Rows of ``child`` whose non-null ``key`` occurs in ``parent_keys``, each kept once.
+
+    ``hot`` lists child keys to route around the shuffle (see the module notes).
+    """
     return _filter_join(child, parent_keys, key, "left_semi", hot)
 
 
