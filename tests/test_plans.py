@@ -43,3 +43,36 @@ def test_no_python_in_relational_jobs(spark, small_dir):
     for job in jobs:
         plan = plan_text(job(spark, small_dir))
         assert not any(op in plan for op in PYTHON_OPERATORS), job.__name__
+
+
+def test_adaptive_execution_splits_a_hot_key_in_inner_joins(spark):
+    from pyspark.sql import functions as F
+
+    from wardline.operators.skew import join_on_hot_key
+
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # One key holds a third of the child rows.
+        child = spark.range(30_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
+        ).repartition(8)
+        parent = spark.range(30_000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("p"))
+        joined = join_on_hot_key(parent, child, "k", how="inner")
+        assert joined.count() == 30_000
+        joined.collect()
+        assert "skew=true" in plan_text(joined)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
