@@ -46,6 +46,8 @@ ENCOUNTER_COLUMNS = (
 )
 MEASURE_COLUMNS = ENCOUNTER_COLUMNS[7:]
 PARTITION_PREFIX = "pat_enc_"
+# Upper bound on rows per file in the laid-out tables (files stay a few hundred MB).
+ROWS_PER_FILE = 5_000_000
 
 
 def _encounter_side(encounters: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def write_yearly_partitions(wide: DataFrame, table: str, quarantine_table: str)
     """
     replace_table(wide.where(F.col("admit_date").isNull()), quarantine_table)
     dated = _dated(wide).withColumn("admit_year", F.year("admit_date"))
-    return replace_table(dated, table, partition_by=["admit_year"])
+    return replace_table(dated, table, partition_by=["admit_year"], max_records_per_file=ROWS_PER_FILE)
 
 
 def load_yearly_partitions(patients: DataFrame, encounters: DataFrame, table: str, quarantine_table: str) -> DataFrame:
@@ -154,14 +156,16 @@ def load_yearly_partitions(patients: DataFrame, encounters: DataFrame, table: st
     hot = hot_keys(encounters, "patient_id")
     replace_table(undated_rows(patients, encounters, hot), quarantine_table)
     dated = _dated(dated_rows(patients, encounters, hot)).withColumn("admit_year", F.year("admit_date"))
-    return replace_table(dated, table, partition_by=["admit_year"])
+    return replace_table(dated, table, partition_by=["admit_year"], max_records_per_file=ROWS_PER_FILE)
 
 
 def load_daily_partitions(patients: DataFrame, encounters: DataFrame, table: str, quarantine_table: str) -> DataFrame:
     """Build the wide rows from their sources and store them with one partition per admit day."""
     hot = hot_keys(encounters, "patient_id")
     replace_table(undated_rows(patients, encounters, hot), quarantine_table)
-    stored = replace_table(_dated(dated_rows(patients, encounters, hot)), table, partition_by=["admit_date"])
+    stored = replace_table(
+        _dated(dated_rows(patients, encounters, hot)), table, partition_by=["admit_date"], max_records_per_file=ROWS_PER_FILE
+    )
     return stored.select(*wide_columns(patients))
 
 
@@ -172,7 +176,7 @@ def write_daily_partitions(wide: DataFrame, table: str, quarantine_table: str) -
     column order.
     """
     replace_table(wide.where(F.col("admit_date").isNull()), quarantine_table)
-    stored = replace_table(_dated(wide), table, partition_by=["admit_date"])
+    stored = replace_table(_dated(wide), table, partition_by=["admit_date"], max_records_per_file=ROWS_PER_FILE)
     return stored.select(*wide.columns)
 
 
@@ -187,7 +191,7 @@ def write_clustered(wide: DataFrame, table: str) -> DataFrame:
     laid_out = wide.repartitionByRange(
         write_tasks(wide), F.col("admit_date").asc_nulls_first(), F.col("encounter_id")
     ).sortWithinPartitions(F.col("admit_date").asc_nulls_first(), F.col("admit_ts"))
-    return replace_table(laid_out, table)
+    return replace_table(laid_out, table, max_records_per_file=ROWS_PER_FILE)
 
 
 # --- partition bookkeeping ---------------------------------------------------

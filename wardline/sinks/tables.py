@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as ``table``, replacing any previous contents; return it read back."""
+def replace_table(
+    df: DataFrame, table: str, partition_by: Sequence[str] = (), max_records_per_file: int | None = None
+) -> DataFrame:
+    """Write ``df`` as ``table``, replacing any previous contents; return it read back.
+
+    ``max_records_per_file`` splits a task's output into several files, which
+    keeps files bounded however large a partition grows.
+    """
     writer = df.write.mode("overwrite").format("parquet")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
