@@ -13,18 +13,22 @@ from wardline.sources.tables import read_table
 CROSSTAB_YEARS = tuple(range(2008, 2020))
 
 
-def patients_by_year(encounters: DataFrame, rsd: float = 0.005, accuracy: int = 10_000) -> DataFrame:
+# HyperLogLog sketch size (2 ** 16 registers): about 0.4% relative standard error.
+SKETCH_LG_K = 16
+
+
+def patients_by_year(encounters: DataFrame, lg_k: int = SKETCH_LG_K, accuracy: int = 10_000) -> DataFrame:
     """Per admit year: exact encounter count, estimated distinct patients and median age.
 
-    HyperLogLog++ with a 0.5% standard error keeps the distinct estimate well
-    inside 2%; the median rank error of ``percentile_approx`` is
-    ``1 / accuracy``.  Everything is aggregated map-side, so years of any size
-    and hot patients cost the same.
+    Distinct patients come from a HyperLogLog sketch (one mergeable object per
+    year, about 0.4% standard error, well inside 2%); the median rank error of
+    ``percentile_approx`` is ``1 / accuracy``.  Everything is aggregated
+    map-side, so years of any size and hot patients cost the same.
     """
     dated = encounters.where(F.col("admit_date").isNotNull())
     return dated.groupBy(F.year("admit_date").alias("admit_year")).agg(
         F.count(F.lit(1)).cast("bigint").alias("encounters"),
-        F.approx_count_distinct("patient_id", rsd).cast("bigint").alias("approx_patients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)).cast("bigint").alias("approx_patients"),
         F.percentile_approx("age", 0.5, accuracy).cast("int").alias("approx_median_age"),
     )
 

@@ -100,11 +100,15 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 EXACT_BELOW = 1000
 
 
-def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct counts (HyperLogLog++) and exact null fractions of every column.
+# HyperLogLog sketch size for column profiles (2 ** 14 registers, about 0.8% error).
+PROFILE_LG_K = 14
 
-    The table is unpivoted to (column, value) pairs and one sketch is kept per
-    column, so the sketch state stays per group rather than per output field.
+
+def approx_column_profile(df: DataFrame, table_name: str, lg_k: int = PROFILE_LG_K) -> DataFrame:
+    """Estimated distinct counts (HyperLogLog sketches) and exact null fractions of every column.
+
+    The table is unpivoted to (column, value) pairs and one sketch object is
+    kept per column; sketches merge map-side, so the shuffle is tiny.
     Columns estimated under ``EXACT_BELOW`` distinct values get an exact count
     in a second, cheap pass (few values aggregate to almost nothing map-side),
     so small cardinalities are exact and large ones within a few percent.
@@ -116,7 +120,7 @@ def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) ->
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("v").alias("present"),
-            F.approx_count_distinct("v", rsd).alias("approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_k)).alias("approx"),
         )
         .collect()
     }
