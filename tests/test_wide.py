@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import Row
@@ -157,4 +159,10 @@ def test_daily_partitions(spark, ws):
     assert a.columns == b.columns == wide.wide_columns(p)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     assert a.where("admit_date IS NULL").count() == 0
+    day = wide.scan_day(spark, ws.table("da"), dt.date(2014, 12, 31), wide.wide_columns(p))
+    assert [r.encounter_id for r in day.collect()] == [10]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(admit_date" in out.getvalue()
     assert a.select("admit_date").distinct().count() == a.where("admit_date IS NOT NULL").select("admit_date").distinct().count()

@@ -375,6 +375,23 @@ def partition_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return scan_year(spark, table, 2014)
 
 
+SCAN_DAY = dt.date(2014, 12, 31)
+
+
+def scan_day(spark: SparkSession, table: str, day: dt.date, columns: list[str]) -> DataFrame:
+    """Rows of one admit-day partition; the filter prunes every other day directory."""
+    return spark.table(table).where(F.col("admit_date") == F.lit(day)).select(*columns)
+
+
+def daily_partition_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the day-partitioned wide table, then read only its 2014-12-31 partition."""
+    patients, encounters = _inputs(spark, source_dir)
+    ws = Workspace.fresh(spark, "wide")
+    table = ws.table("pat_enc_daily")
+    load_daily_partitions(patients, encounters, table, ws.table("pat_enc_undated"))
+    return scan_day(spark, table, SCAN_DAY, wide_columns(patients))
+
+
 def period_cohort_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Male patients with a recorded age admitted during 2014, newest admission first."""
     patients, encounters = _inputs(spark, source_dir)
@@ -460,6 +477,8 @@ FROM days
 
 YEAR_2014_PARTITION_SQL = f"SELECT * FROM ({YEAR_PARTITIONED_ROWS_SQL}) w WHERE admit_year = 2014"
 
+LAST_DAY_2014_PARTITION_SQL = f"SELECT * FROM ({WIDE_ROWS_SQL}) w WHERE admit_date = DATE '2014-12-31'"
+
 MALE_2014_COHORT_SQL = f"""
 SELECT * FROM ({WIDE_ROWS_SQL}) w
 WHERE gender = 'M' AND age IS NOT NULL AND admit_date BETWEEN DATE '2014-01-01' AND DATE '2014-12-31'
