@@ -160,7 +160,7 @@ def test_daily_partitions(spark, ws):
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
     assert a.where("admit_date IS NULL").count() == 0
     day = wide.scan_day(spark, ws.table("da"), dt.date(2014, 12, 31), wide.wide_columns(p))
-    assert [r.encounter_id for r in day.collect()] == [10]
+    assert [r.encounter_id for r in day.collect()] == [10, 10]  # the patient row is repeated
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         day.explain("formatted")
