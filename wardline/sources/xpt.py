@@ -15,6 +15,7 @@ opened through ``pyarrow.fs``, so local and cluster file systems work alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 RECORD = 80
+# Files whose headers are read at the same time while planning a scan.
+PLANNING_THREADS = 16
 NAMESTR_HEADER = b"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!"
 MEMBER_HEADER = b"HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!"
 OBS_HEADER = b"HEADER RECORD*******OBS     HEADER RECORD!!!!!!!"
@@ -161,11 +164,17 @@ class TransportReader(DataSourceReader):
         self.schema = schema
 
     def partitions(self) -> list[TransportSlice]:
-        slices = []
-        for path in _list_files(self.path):
+        def plan(path: str) -> tuple[str, int, int, int]:
             variables, start, size = _header(path)
             width = sum(v["length"] for v in variables)
-            total = _observations(path, start, size, width)
+            return path, start, width, _observations(path, start, size, width)
+
+        # Planning reads only each file's header and last bytes; many files are
+        # read side by side, since these small reads wait on storage.
+        with ThreadPoolExecutor(max_workers=PLANNING_THREADS) as pool:
+            planned = list(pool.map(plan, _list_files(self.path)))
+        slices = []
+        for path, start, width, total in planned:
             for first in range(0, total, self.rows_per_split):
                 rows = min(self.rows_per_split, total - first)
                 slices.append(TransportSlice(path, start + first * width, rows))
