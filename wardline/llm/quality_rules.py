@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from wardline.session import shared_dir
 
 BLANK = r"\x20\x09-\x0D"
-# Character classes of the first histogram; what fits none is the last bin.
-CHARACTER_CLASSES = ("a-z", "A-Z", r"\p{L}&&[^a-zA-Z]", "0-9", BLANK, r".,;:'\"()?-", r"#*$%&|<>", "!")
+# Character classes of the first histogram, besides blanks, non-ASCII bytes and the rest (mostly a-z).
+CHARACTER_CLASSES = ("A-Z", "0-9", r".,;:'\"()?-", "!", "|", "#*$%&<>")
+SYMBOLS = 4  # the classes from here on are symbols
 # Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "a", "is", "that", "for", "it",
-    "der", "die", "und", "den", "von", "zu", "das", "mit", "sich", "ist",
-    "de", "la", "le", "et", "les", "des", "en", "un", "du", "que",
-    "el", "y", "los", "se", "las", "para", "con", "por", "una", "no",
+    "the", "of", "and", "to", "in", "for",
+    "der", "die", "und", "den", "von", "zu",
+    "le", "et", "les", "des", "un", "du",
+    "de", "la", "que", "el", "los", "en",
 )
 MIN_CHARACTERS, MIN_WORDS = 200, 100
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.75
+MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.18, 0.75
 
 
 def _repeated_words() -> Column:
@@ -52,40 +53,49 @@ def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     windows = "CASE WHEN size(_words) < 3 THEN array() ELSE transform(sequence(0, size(_words) - 3), i -> xxhash64(_words[i], _words[i + 1], _words[i + 2])) END"
     lines = rf"filter(split(_text, '\n'), x -> x RLIKE r'[^{BLANK}]')"
     rows = rows.withColumn("windows", F.expr(windows)).withColumn("_lines", F.expr(lines))
-    counts = [F.length(F.regexp_replace("_text", f"[^{c}]+" if "&&" not in c else r"[\P{L}a-zA-Z]+", "")) for c in CHARACTER_CLASSES]
-    found = F.expr(rf"regexp_extract_all(lower(_text), r'(?<![\p{{L}}])({'|'.join(sorted(COMMON_WORDS, key=len, reverse=True))})(?![\p{{L}}])', 1)")
-    rows = rows.withColumn("_found", F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" "))).withColumn("_counts", F.array(*counts))
+    classes = [F.length(F.regexp_replace("_text", f"[^{c}]+", "")) for c in CHARACTER_CLASSES]
+    common = ", ".join(f"'{w}'" for w in COMMON_WORDS)
+    found = F.expr(f"array_join(filter(_words, w -> w IN ({common})), '  ')")
+    rows = rows.withColumn("_found", F.concat(F.lit(" "), found, F.lit(" "))).withColumn("_classes", F.array(*classes))
+    rows = rows.withColumn("_word_chars", F.length(F.array_join("_words", "")))
     times = [(F.length("_found") - F.length(F.replace("_found", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS]
+    other = [F.length("_text") - F.col("_word_chars"), F.octet_length("_text") - F.length("_text")]
+    rest = F.greatest(F.lit(0), F.col("_word_chars") - other[1] - F.expr("aggregate(_classes, 0, (a, x) -> a + x)"))
     return rows.select(
         *documents.columns,
         F.size("_words").cast("long").alias("n_words"),
-        (F.length("_text") - F.col("_counts")[4]).cast("long").alias("word_chars"),
-        F.col("_counts")[6].cast("long").alias("n_symbols"),
+        F.col("_word_chars").cast("long").alias("word_chars"),
+        F.expr(f"bigint(aggregate(slice(_classes, {SYMBOLS + 1}, 9), 0, (a, x) -> a + x))").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words().alias("n_repeat_words"),
-        F.concat(F.expr("transform(_counts, x -> double(x))"), F.array((F.length("_text") - F.expr("aggregate(_counts, 0, (a, x) -> a + x)")).cast("double"))).alias("characters"),
+        F.concat("_classes", F.array(*other, rest)).cast("array<double>").alias("characters"),
         F.array(*times).alias("common_words"),
     )
 
 
 def language_references(measures: DataFrame, language: str = "lang") -> list[tuple[list[float], list[float]]]:
     """Summed character and common-word histograms of each language, one pair for each."""
-    sizes = {"characters": len(CHARACTER_CLASSES) + 1, "common_words": len(COMMON_WORDS)}
+    sizes = {"characters": len(CHARACTER_CLASSES) + 3, "common_words": len(COMMON_WORDS)}
     sums = [F.sum(F.col(c)[k]).alias(f"{c}{k}") for c, n in sizes.items() for k in range(n)]
     rows = measures.where(F.col(language).isNotNull()).groupBy(language).agg(*sums).collect()
     return [tuple([r[f"{c}{k}"] for k in range(n)] for c, n in sizes.items()) for r in rows]
 
 
-def jensen_shannon_distance(histogram: str, reference: list[float]) -> Column:
-    """Distance (0 to 1) of an array column of counts to a reference; null if either is empty."""
+def _shares(histogram: str) -> Column:
+    """Counts divided by their sum; null for an empty histogram."""
+    total = f"array(aggregate({histogram}, 0D, (a, x) -> a + x))"
+    return F.expr(f"transform({total}, n -> CASE WHEN n > 0 THEN transform({histogram}, x -> x / n) END)[0]")
+
+
+def jensen_shannon_distance(shares: str, reference: list[float]) -> Column:
+    """Distance (0 to 1) of an array column of shares to a reference histogram; null if either is empty."""
     total = sum(reference)
     if not total:
         return F.lit(None).cast("double")
-    shares = ", ".join(f"{x / total!r}D" for x in reference)
+    wanted = ", ".join(f"{x / total!r}D" for x in reference)
     half = "CASE WHEN {0} > 0 THEN {0} * log2(2 * {0} / (p + q)) ELSE 0D END"
-    terms = f"zip_with(transform({histogram}, x -> x / _n), array({shares}), (p, q) -> {half.format('p')} + {half.format('q')})"
-    terms = terms.replace("_n", f"aggregate({histogram}, 0D, (a, x) -> a + x)")
-    return F.expr(f"CASE WHEN exists({histogram}, x -> x > 0) THEN sqrt(greatest(0D, aggregate({terms}, 0D, (a, x) -> a + x) / 2)) END")
+    terms = f"zip_with({shares}, array({wanted}), (p, q) -> {half.format('p')} + {half.format('q')})"
+    return F.expr(f"sqrt(greatest(0D, aggregate({terms}, 0D, (a, x) -> a + x) / 2))")
 
 
 def judge_quality(measures: DataFrame, references: list[tuple[list[float], list[float]]]) -> DataFrame:
@@ -96,21 +106,24 @@ def judge_quality(measures: DataFrame, references: list[tuple[list[float], list[
     """
 
     def nearest(column: str, place: int) -> Column:
-        found = [jensen_shannon_distance(column, r[place]) for r in references]
+        found = [jensen_shannon_distance(f"_{column}", r[place]) for r in references]
         return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
 
     rows = measures.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    rows = rows.withColumn("_characters", _shares("characters")).withColumn("_common_words", _shares("common_words"))
     rows = rows.withColumn("character_distance", nearest("characters", 0)).withColumn("word_distance", nearest("common_words", 1))
     strange = (F.col("word_chars") >= MIN_CHARACTERS) & (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE)
     strange |= (F.col("n_words") >= MIN_WORDS) & (F.coalesce("word_distance", F.lit(1.0 if references else 0.0)) > MAX_WORD_DISTANCE)
-    return rows.withColumn("kept", ~F.col("base_failed") & ~strange)
+    return rows.withColumn("kept", ~F.col("base_failed") & ~strange).drop("_characters", "_common_words")
 
 
 def quality_verdicts(documents: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
     """The measures and verdict of each document: one row for each input row, repeated ids included."""
     shared_dir(documents.sparkSession)
     measures = quality_measures(documents.select(id, F.col(text).alias("text"), F.col(language).alias("lang"))).drop("text").checkpoint()
-    return judge_quality(measures, language_references(measures))
+    # Documents far from every first reference would blur the final ones.
+    first = judge_quality(measures, language_references(measures))
+    return judge_quality(measures, language_references(first.where("kept")))
 
 
 def corpus_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
