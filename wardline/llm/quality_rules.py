@@ -1,7 +1,7 @@
 """Quality rules: reject documents whose make-up is far from that of any language.
 
 For every document two histograms are taken: its characters by class, and its most common
-function words.  Each language's reference is the sum of these over all documents marked
+function words.  Each language's reference is the mean of these over all documents marked
 as that language.  A document is rejected if its Jensen-Shannon distance to the nearest
 reference is too large; texts below a minimum length are not judged on that histogram,
 since few characters or words say little.  Documents that are too short or repeat
@@ -10,6 +10,8 @@ themselves are rejected before.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ COMMON_WORDS = (
     "de", "la", "que", "el", "los", "en",
 )
 MIN_CHARACTERS, MIN_WORDS = 200, 100
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.18, 0.75
+MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.2, 0.75
 
 
 def _repeated_words() -> Column:
@@ -42,11 +44,17 @@ def _repeated_words() -> Column:
     return F.expr(f"CASE WHEN size(array_distinct(windows)) < size(windows) THEN {covered} ELSE 0L END")
 
 
+def _shares(counts: str) -> Column:
+    """An array of counts divided by their sum; null if that is 0."""
+    total = f"array(aggregate({counts}, 0D, (a, x) -> a + x))"
+    return F.expr(f"transform({total}, n -> CASE WHEN n > 0 THEN transform({counts}, x -> x / n) END)[0]")
+
+
 def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     """Append the measures that the rules use to `documents`.
 
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (long), characters and
-    common_words (array<double>).  A null text counts as empty, with zeros throughout.
+    common_words (array<double>: shares, null if there are none).  A null text counts as empty.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = documents.withColumn("_text", whole).withColumn("_words", F.expr(rf"regexp_extract_all(_text, r'[^{BLANK}]+', 0)"))
@@ -61,6 +69,7 @@ def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     times = [(F.length("_found") - F.length(F.replace("_found", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS]
     other = [F.length("_text") - F.col("_word_chars"), F.octet_length("_text") - F.length("_text")]
     rest = F.greatest(F.lit(0), F.col("_word_chars") - other[1] - F.expr("aggregate(_classes, 0, (a, x) -> a + x)"))
+    rows = rows.withColumn("_characters", F.concat("_classes", F.array(*other, rest)).cast("array<double>")).withColumn("_common", F.array(*times))
     return rows.select(
         *documents.columns,
         F.size("_words").cast("long").alias("n_words"),
@@ -68,34 +77,33 @@ def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
         F.expr(f"bigint(aggregate(slice(_classes, {SYMBOLS + 1}, 9), 0, (a, x) -> a + x))").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words().alias("n_repeat_words"),
-        F.concat("_classes", F.array(*other, rest)).cast("array<double>").alias("characters"),
-        F.array(*times).alias("common_words"),
+        _shares("_characters").alias("characters"),
+        _shares("_common").alias("common_words"),
     )
 
 
 def language_references(measures: DataFrame, language: str = "lang") -> list[tuple[list[float], list[float]]]:
-    """Summed character and common-word histograms of each language, one pair for each."""
+    """Summed histograms of each language's documents, characters and common words; every document weighs the same."""
     sizes = {"characters": len(CHARACTER_CLASSES) + 3, "common_words": len(COMMON_WORDS)}
     sums = [F.sum(F.col(c)[k]).alias(f"{c}{k}") for c, n in sizes.items() for k in range(n)]
     rows = measures.where(F.col(language).isNotNull()).groupBy(language).agg(*sums).collect()
-    return [tuple([r[f"{c}{k}"] for k in range(n)] for c, n in sizes.items()) for r in rows]
-
-
-def _shares(histogram: str) -> Column:
-    """Counts divided by their sum; null for an empty histogram."""
-    total = f"array(aggregate({histogram}, 0D, (a, x) -> a + x))"
-    return F.expr(f"transform({total}, n -> CASE WHEN n > 0 THEN transform({histogram}, x -> x / n) END)[0]")
+    return [tuple([r[f"{c}{k}"] or 0.0 for k in range(n)] for c, n in sizes.items()) for r in rows]
 
 
 def jensen_shannon_distance(shares: str, reference: list[float]) -> Column:
-    """Distance (0 to 1) of an array column of shares to a reference histogram; null if either is empty."""
+    """Distance (0 to 1) of an array column of shares to a reference histogram; null if either is empty.
+
+    It is the root of the entropy of their mean less their mean entropy.
+    """
     total = sum(reference)
     if not total:
         return F.lit(None).cast("double")
-    wanted = ", ".join(f"{x / total!r}D" for x in reference)
-    half = "CASE WHEN {0} > 0 THEN {0} * log2(2 * {0} / (p + q)) ELSE 0D END"
-    terms = f"zip_with({shares}, array({wanted}), (p, q) -> {half.format('p')} + {half.format('q')})"
-    return F.expr(f"sqrt(greatest(0D, aggregate({terms}, 0D, (a, x) -> a + x) / 2))")
+
+    wanted = [x / total for x in reference]
+    constant = -sum(w * math.log2(w) for w in wanted if w)
+    halves = f"zip_with({shares}, array({', '.join(f'{w!r}D' for w in wanted)}), (p, w) -> (p + w) / 2)"
+    between, own = (f"aggregate({parts}, 0D, (a, x) -> a - x * log2(x + 1e-300D))" for parts in (halves, shares))
+    return F.expr(f"sqrt(greatest(0D, {between} - ({own} + {constant!r}D) / 2))")
 
 
 def judge_quality(measures: DataFrame, references: list[tuple[list[float], list[float]]]) -> DataFrame:
@@ -106,15 +114,14 @@ def judge_quality(measures: DataFrame, references: list[tuple[list[float], list[
     """
 
     def nearest(column: str, place: int) -> Column:
-        found = [jensen_shannon_distance(f"_{column}", r[place]) for r in references]
+        found = [jensen_shannon_distance(column, r[place]) for r in references]
         return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
 
     rows = measures.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    rows = rows.withColumn("_characters", _shares("characters")).withColumn("_common_words", _shares("common_words"))
     rows = rows.withColumn("character_distance", nearest("characters", 0)).withColumn("word_distance", nearest("common_words", 1))
     strange = (F.col("word_chars") >= MIN_CHARACTERS) & (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE)
     strange |= (F.col("n_words") >= MIN_WORDS) & (F.coalesce("word_distance", F.lit(1.0 if references else 0.0)) > MAX_WORD_DISTANCE)
-    return rows.withColumn("kept", ~F.col("base_failed") & ~strange).drop("_characters", "_common_words")
+    return rows.withColumn("kept", ~F.col("base_failed") & ~strange)
 
 
 def quality_verdicts(documents: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
