@@ -105,3 +105,30 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np
         factor = np.uint64((2 * k + 3) * 0xD6E8FEB86659FD93 % (1 << 64) | 1)
         out += np.where(left > k, padded[at + k] * factor, np.uint64(0))
     return mix(out), heads
+
+
+_KIND = np.full(256, 3, np.uint8)
+_KIND[_BLANK] = 0
+_KIND[48:58] = 2
+_KIND[65:91] = _KIND[97:123] = _KIND[128:] = 1
+
+
+def run_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Case-sensitive hashes of the runs of letters, digits or signs, and the index of each text's first run."""
+    kinds = _KIND[data]
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = kinds[1:] != kinds[:-1]
+    edge[offsets] = True
+    starts = np.flatnonzero(edge)
+    starts, ends = starts[:-1], starts[1:]
+    full = kinds[starts] > 0 if len(starts) else np.zeros(0, bool)
+    starts, ends = starts[full], ends[full]
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
+
+
+def lower_case(text: str | np.ndarray) -> np.ndarray:
+    """UTF-8 bytes of a text, A-Z as a-z."""
+    return _LOWER[np.frombuffer(text.encode("utf-8", "replace"), np.uint8) if isinstance(text, str) else text]
