@@ -28,7 +28,7 @@ def test_clustered_files_hold_disjoint_sorted_ranges(spark, ws, odd_dir):
     ranges.sort()
     assert len(ranges) > 1
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
-        assert hi <= lo
+        assert hi < lo
 
 
 def test_create_new_table_refuses_existing_target(spark, ws, small_dir):

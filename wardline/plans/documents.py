@@ -20,7 +20,11 @@ from wardline.sources.landing import landed_files, text_lines, with_text
 
 def parse_document(text: Column) -> Column:
     """The parsed JSON value of a text, or null when it is not one JSON value."""
-    return F.try_parse_json(text)
+    # The parser ignores what follows the first value; inside brackets it can't.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))
 
 
 def json_member(doc: Column, path: str) -> Column:
@@ -73,12 +77,12 @@ def compact_documents(docs: DataFrame, folder: str, rejected_table: str) -> Data
 def load_document_lines(files: DataFrame, table: str, rejected_table: str) -> DataFrame:
     """Load one-document-per-line files with gap-free serial ids, all or nothing per file.
 
-    A file with any non-empty line that is not valid JSON loads nothing and
+    A file with any line that is not valid JSON, an empty one included, loads nothing and
     its path goes to ``rejected_table``.  Accepted lines are numbered in order
     of path, then line; ``id`` and ``system`` start as null text.
     """
     configure(files.sparkSession)
-    lines = F.filter(text_lines(F.col("text")), lambda s: s != F.lit(""))
+    lines = text_lines(F.col("text"))
     checked = files.select(
         "source_path",
         "text",
@@ -89,7 +93,7 @@ def load_document_lines(files: DataFrame, table: str, rejected_table: str) -> Da
     replace_table(checked.where(~F.col("accepted")).select("source_path"), rejected_table)
     accepted = checked.where(F.col("accepted")).select(
         "source_path", F.posexplode(text_lines(F.col("text"))).alias("pos", "line")
-    ).where(F.col("line") != F.lit(""))
+    )
     numbered = sequential_ids(
         accepted, [F.col("source_path"), F.col("pos")], id_col="fhir_id"
     )

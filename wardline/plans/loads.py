@@ -12,6 +12,7 @@ from wardline.sources.delimited import (
     header_names,
     infer_types,
     parse_strings,
+    split_by_layout,
     parse_typed,
 )
 from wardline.sources.landing import landed_files, with_text
@@ -53,9 +54,13 @@ def load_inferred(
     """Load delivered files with column types inferred from all their values.
 
     Returns ``(report, stored)``: the report has one row per column with its
-    position, name and inferred type; ``stored`` is the written table.
+    position, name and inferred type; ``stored`` is the written table.  Files
+    with another header or a record of another width load nothing; their paths
+    go to the table of the same name with ``_rejected`` appended.
     """
     names = header_names(files, sep)
+    files, rejected = split_by_layout(files, names, sep)
+    replace_table(rejected, f"{table[:-1]}_rejected`" if table.endswith("`") else f"{table}_rejected")
     text_rows = parse_strings(files, names, sep)
     types = infer_types(text_rows, names, month_first_dates)
     stored = replace_table(apply_types(text_rows, types, month_first_dates), table)

@@ -184,14 +184,15 @@ def write_clustered(wide: DataFrame, table: str) -> DataFrame:
     """Rewrite the wide rows laid out by admit_date.
 
     A range shuffle gives each file a contiguous admit_date range disjoint from
-    the others (null dates sort first and sit together), and rows are sorted
-    inside each file, so Parquet min/max statistics let date-range reads skip
-    most files and row groups.
+    the others: a day lies in one file.  Rows without a date sort first and are
+    spread by patient.  Rows are sorted inside each file, so Parquet min/max
+    statistics let date-range reads skip most files and row groups.
     """
+    undated = F.when(F.col("admit_date").isNull(), F.xxhash64("patient_id", "mrn")).otherwise(0)
     laid_out = wide.repartitionByRange(
-        write_tasks(wide), F.col("admit_date").asc_nulls_first(), F.col("encounter_id")
+        write_tasks(wide), F.col("admit_date").asc_nulls_first(), undated
     ).sortWithinPartitions(F.col("admit_date").asc_nulls_first(), F.col("admit_ts"))
-    return replace_table(laid_out, table, max_records_per_file=ROWS_PER_FILE)
+    return replace_table(laid_out, table)
 
 
 # --- partition bookkeeping ---------------------------------------------------

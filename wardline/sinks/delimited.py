@@ -86,9 +86,13 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as delimited text files with a header into the new folder ``path``.
 
     An existing ``path`` is never replaced: the write fails and leaves it as it is.
+    Without rows, one file holds the header alone.
     """
     configure(df.sparkSession)
-    render_lines(df, sep).write.mode("errorifexists").option("lineSep", "\n").text(path)
+    lines = render_lines(df, sep)
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(_header(df.columns, sep),)], "value string").coalesce(1)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",", multiline: bool = True) -> DataFrame:

@@ -19,16 +19,33 @@ def replace_table(
 ) -> DataFrame:
     """Write ``df`` as ``table``, replacing any previous contents; return it read back.
 
+    The new rows are written beside a stored table, which is dropped only then;
+    if the write fails, it stays as it was.  A replacement that stopped between
+    the drop and the renaming is finished first.
     ``max_records_per_file`` splits a task's output into several files, which
     keeps files bounded however large a partition grows.
     """
+    spark = df.sparkSession
+    beside = _beside(table)
+    if not table_exists(spark, table) and table_exists(spark, beside):
+        spark.sql(f"ALTER TABLE {beside} RENAME TO {table}")
+    stored = table_exists(spark, table)
+    if stored:
+        drop_table(spark, beside)
     writer = df.write.mode("overwrite").format("parquet")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    writer.saveAsTable(beside if stored else table)
+    if stored:
+        drop_table(spark, table)
+        spark.sql(f"ALTER TABLE {beside} RENAME TO {table}")
+    return spark.table(table)
+
+
+def _beside(table: str) -> str:
+    return f"{table[:-1]}__next`" if table.endswith("`") else f"{table}__next"
 
 
 def create_new_table(df: DataFrame, table: str) -> DataFrame:
@@ -59,12 +76,7 @@ def swap_in(spark: SparkSession, table: str, updated: DataFrame) -> DataFrame:
     are written beside the old table, which is then dropped, and the new
     table takes its name.  Between the drop and the rename the name is absent.
     """
-    staging = f"{table[:-1]}__next`" if table.endswith("`") else f"{table}__next"
-    drop_table(spark, staging)
-    replace_table(updated, staging)
-    drop_table(spark, table)
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    return spark.table(table)
+    return replace_table(updated, table)
 
 
 class AppendRefused(ValueError):

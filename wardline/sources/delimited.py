@@ -29,6 +29,8 @@ MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 INTEGER = r"^-?(0|[1-9][0-9]*)$"
 NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
+DECIMAL = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -43,6 +45,8 @@ class Field:
             return s
         if self.kind == "date":
             return F.try_to_date(s, self.date_format)
+        if self.kind == "double":  # a cast also takes type suffixes, as in 1.5f
+            return F.when(s.rlike(DECIMAL), s.try_cast("double"))
         return s.try_cast(self.spark_type)
 
     def accepts(self, s: Column) -> Column:
@@ -75,8 +79,12 @@ def _field_count(record: Column, sep: str) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    """Records of a delimited text, quoted line breaks kept; carriage returns dropped at ends."""
+    """Records of a delimited text, quoted line breaks kept; carriage returns dropped at ends.
+
+    Blank lines are records; what follows the final line feed is one only if it isn't empty.
+    """
     raw = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
+    raw = F.when(F.element_at(raw, -1) == F.lit(""), F.slice(raw, F.lit(1), F.size(raw) - 1)).otherwise(raw)
     return F.transform(raw, lambda r: F.regexp_replace(r, "\r$", ""))
 
 
@@ -110,7 +118,7 @@ def parse_typed(files: DataFrame, fields: list[Field], sep: str) -> tuple[DataFr
     records = split_records(F.col("text"))
     staged = files.select(
         "source_path",
-        F.filter(records, lambda r: r != F.lit("")).alias("records"),
+        records.alias("records"),
     )
     checked = staged.select(
         "source_path",
@@ -147,18 +155,23 @@ def parse_strings(files: DataFrame, names: list[str], sep: str) -> DataFrame:
     return parsed.select("source_path", *[F.col("r")[f"c{i}"].alias(name) for i, name in enumerate(names)])
 
 
+def _header_line() -> Column:
+    return F.regexp_replace(F.substring_index(F.col("text"), "\n", 1), "\r$", "")
+
+
 def header_names(files: DataFrame, sep: str) -> list[str]:
-    """Column names from the header line of the first file (by path).
+    """Column names from the header line that most files have (of equals, the first file's by path)."""
+    headers = files.where(F.col("text").isNotNull()).groupBy(_header_line().alias("h"))
+    first = headers.agg(F.count("*").alias("n"), F.min("source_path").alias("p")).orderBy(F.desc("n"), "p").first()
+    return first["h"].split(sep) if first else []
 
-    The first file is chosen before any text is processed, and only its
-    first line is split.
-    """
-    first = files.orderBy("source_path").limit(1).select(
-        F.regexp_replace(F.substring_index(F.col("text"), "\n", 1), "\r$", "").alias("h")
-    ).collect()
-    if not first or first[0]["h"] is None:
-        return []
-    return first[0]["h"].split(sep)
+
+def split_by_layout(files: DataFrame, names: list[str], sep: str) -> tuple[DataFrame, DataFrame]:
+    """Files whose header is ``names`` and whose records all have as many fields, and the paths of the others."""
+    records = split_records(F.col("text"))
+    fits = (_header_line() == F.lit(sep.join(names))) & F.forall(records, lambda r: _field_count(r, sep) == F.lit(len(names)))
+    checked = files.withColumn("_fits", F.coalesce(fits, F.lit(False)))
+    return checked.where("_fits").drop("_fits"), checked.where("NOT _fits").select("source_path")
 
 
 def _is_date(s: Column, month_first: bool) -> Column:

@@ -56,4 +56,4 @@ def with_text(files: DataFrame) -> DataFrame:
 
 def text_lines(text: Column) -> Column:
     """Lines of a text split at line feeds; a final line feed adds no empty line."""
-    return F.split(F.regexp_replace(text, "\n$", ""), "\n", -1)
+    return F.split(F.regexp_replace(text, r"\n\z", ""), "\n", -1)

@@ -103,6 +103,10 @@ def _list_files(path: str) -> list[str]:
     return [prefix + n for n in names]
 
 
+# What every member of a transport file begins with.
+MEMBER = b"HEADER RECORD*******MEMB"
+
+
 def _header(path: str) -> tuple[list[dict], int, int]:
     """Variables, data offset and size of a file, reading only its leading bytes."""
     fs, p = _filesystem(path)
@@ -187,7 +191,10 @@ class TransportReader(DataSourceReader):
         width = sum(v["length"] for v in variables)
         fs, p = _filesystem(part.path)
         with fs.open_input_file(p) as f:
-            data = f.read_at(part.rows * width, part.start)
+            data = f.read_at(part.rows * width + RECORD, part.start)
+        if MEMBER in data:
+            raise ValueError(f"{part.path}: transport files with several members are not supported")
+        data = data[: part.rows * width]
         rows = np.frombuffer(data, dtype=np.uint8).reshape(part.rows, width)
         arrays = [pa.array([part.path] * len(rows), pa.string())]
         for v in variables:
