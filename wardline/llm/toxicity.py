@@ -26,14 +26,17 @@ WINDOW, STRIDE = 32, 16
 WORDS, TRIGRAMS = 1 << 14, 1 << 13
 WORD_SIZE, CHARACTER_SIZE, HIDDEN = 12, 8, 8
 WINDOWS_AT_ONCE = 4096
+FEW_TEXTS = 8
 
 
 def new_network(seed: int = 5) -> dict[str, np.ndarray]:
     random, inputs = np.random.default_rng(seed), WORD_SIZE + CHARACTER_SIZE
-    shapes = {"word": (WORDS + 1, WORD_SIZE), "character": (TRIGRAMS, CHARACTER_SIZE), "attend": (2 * HIDDEN, HIDDEN), "focus": (HIDDEN,), "out": (2 * HIDDEN,)}
+    shapes = {"word": (WORDS, WORD_SIZE), "character": (TRIGRAMS, CHARACTER_SIZE), "attend": (2 * HIDDEN, HIDDEN), "focus": (HIDDEN,), "out": (2 * HIDDEN,)}
     for side in "fb":
         shapes |= {f"in_{side}": (inputs, 3 * HIDDEN), f"state_{side}": (HIDDEN, 3 * HIDDEN), f"bias_{side}": (3 * HIDDEN,)}
-    return {k: random.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()} | {"bias": np.zeros(1, np.float32)}
+    net = {k: random.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
+    # Words never trained on count for nothing.
+    return net | {"word": np.zeros(shapes["word"], np.float32), "character": 0.1 * net["character"], "bias": np.zeros(1, np.float32)}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -134,7 +137,7 @@ def _gradients(net: dict[str, np.ndarray], inputs: np.ndarray, mask: np.ndarray,
     return out, d_inputs
 
 
-def fit(sample: pd.DataFrame, rounds: int = 4, batch: int = 256, steps: int = 120, rate: float = 0.01) -> dict[str, np.ndarray]:
+def fit(sample: pd.DataFrame, rounds: int = 3, batch: int = 256, steps: int = 80, rate: float = 0.01) -> dict[str, np.ndarray]:
     """Train on columns text and label (0 or 1)."""
     net, random = new_network(), np.random.default_rng(1)
     labels = sample["label"].to_numpy(np.float32)
@@ -144,6 +147,9 @@ def fit(sample: pd.DataFrame, rounds: int = 4, batch: int = 256, steps: int = 12
     offsets = np.concatenate([[0], np.cumsum([len(t.encode("utf-8", "replace")) for t in sample["text"]])])
     words, trigrams, heads, place, firsts = vocabulary(data, offsets)
     at, text = windows(firsts)
+    # Words of few texts would only be learnt by heart.
+    seen_in = np.unique(place * len(labels) + np.repeat(np.arange(len(labels)), np.diff(firsts))) // len(labels)
+    rare = np.bincount(words[seen_in], minlength=WORDS) < FEW_TEXTS
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     step = 0
     for turn in range(rounds):
@@ -167,6 +173,7 @@ def fit(sample: pd.DataFrame, rounds: int = 4, batch: int = 256, steps: int = 12
             np.add.at(by_word, inverse.ravel(), d_inputs.reshape(-1, inputs.shape[2]))
             grads["word"], grads["character"] = np.zeros_like(net["word"]), np.zeros_like(net["character"])
             np.add.at(grads["word"], words[found], by_word[:, :WORD_SIZE])
+            grads["word"][rare] = 0
             np.add.at(grads["character"], own, np.repeat(by_word[:, WORD_SIZE:] / parts[:, None], parts, axis=0))
             step += 1
             for k, g in grads.items():  # Adam
