@@ -28,7 +28,10 @@ from wardline.llm.numbering import number_within
 from wardline.session import shared_dir
 
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
+# Put between words that are encoded together; it always gives the same single id.
+MARK = "\x01"
+TEXTS_AT_ONCE = 100
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -38,23 +41,45 @@ def _cutter(tokenizer_file: str, end_id: int, capacity: int):
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
+        mark = tokenizer.encode(MARK, add_special_tokens=False).ids
         known: dict[str, bytes] = {"": b""}
+
+        def learn(words: set[str]) -> None:
+            """Remember the ids of words; many are encoded in one call."""
+            plain = [w for w in words if MARK not in w]
+            ids = np.array(tokenizer.encode(f" {MARK} ".join(plain), add_special_tokens=False).ids, "<u4")
+            cuts = np.flatnonzero(ids == mark[0])
+            if len(mark) == 1 and len(cuts) == len(plain) - 1:
+                data, cuts = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
+                known.update((w, data[4 * a + 4 : 4 * b]) for w, a, b in zip(plain, cuts, cuts[1:]))
+                words = words - set(plain)
+            for word in words:
+                known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+        def look_up(words: list[str]) -> None:
+            new = {w for w in words if w not in known}
+            # Letters and the sign after them are encoded apart, and ASCII letters in lower case.
+            parts = {w: (w[:-1].lower(), w[-1]) for w in new if w[-1] in ".," and w.isascii() and w[:-1].isalpha()}
+            parts |= {w: (w.lower(), "") for w in new if w.isascii() and w.isalpha() and not w.islower()}
+            unknown = {x for w in new for x in parts.get(w, (w,)) if x not in known}
+            if unknown:
+                learn(unknown)
+            known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
+
         for batch in batches:
             out: list[tuple] = []
-            for id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                # The vocabulary has no token across white space, so words are encoded once each.
-                words = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = list({w for w in words if w not in known})
-                if new:
-                    if len(known) > REMEMBERED_WORDS:
-                        known = {"": b""}
-                        new = list(set(words) - {""})
-                    for word, made in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        known[word] = np.array(made.ids, "<u4").tobytes()
-                ids = b"".join([known[w] for w in words]) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    out.append((id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.slice(first, TEXTS_AT_ONCE)
+                texts = [(text or "").replace("\n", " ").split(" ") for text in rows.column(1).to_pylist()]
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                    known[""] = b""
+                look_up(list(set().union(*texts)))
+                for id, words in zip(rows.column(0).to_pylist(), texts):
+                    ids = b"".join([known[w] for w in words]) + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        out.append((id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = list(zip(*out)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
