@@ -201,7 +201,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     lengths are interchangeable.  An empty table gives an empty table.
     """
     spark = pieces.sparkSession
-    numbered = number_within(pieces, "length", ["id", "piece", "start"], "_rank").checkpoint()
+    shared_dir(spark)
+    # Range partitioning reads its input twice; the texts are to be tokenized once.
+    numbered = number_within(pieces.checkpoint(), "length", ["id", "piece", "start"], "_rank").checkpoint()
     counts = {r["length"]: r["n"] for r in numbered.groupBy("length").agg(F.count("*").alias("n")).collect()}
     used = dict.fromkeys(counts, 0)
     rows, sequence = [], 0
