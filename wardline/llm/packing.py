@@ -14,7 +14,9 @@ Pieces are then numbered within their length, and each number looks up its place
 from __future__ import annotations
 
 import bisect
+import functools
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,54 +29,68 @@ from pyspark.sql import functions as F
 from wardline.llm.numbering import number_within
 from wardline.session import shared_dir
 
-# Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 # Put between words that are encoded together; it always gives the same single id.
 MARK = "\x01"
 TEXTS_AT_ONCE = 100
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _cutter(tokenizer_file: str, end_id: int, capacity: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class WordIds:
+    """Ids (as little-endian bytes) of the words that a worker has met, each encoded once."""
+
+    def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
-        mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-        known: dict[str, bytes] = {"": b""}
-
-        def learn(words: set[str]) -> None:
-            """Remember the ids of words; many are encoded in one call."""
-            plain = [w for w in words if MARK not in w]
-            ids = np.array(tokenizer.encode(f" {MARK} ".join(plain), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == mark[0])
-            if len(mark) == 1 and len(cuts) == len(plain) - 1:
-                data, cuts = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
-                known.update((w, data[4 * a + 4 : 4 * b]) for w, a, b in zip(plain, cuts, cuts[1:]))
-                words = words - set(plain)
-            for word in words:
-                known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-        def look_up(words: list[str]) -> None:
-            new = {w for w in words if w not in known}
-            # Letters and the sign after them are encoded apart, and ASCII letters in lower case.
-            parts = {w: (w[:-1].lower(), w[-1]) for w in new if w[-1] in ".," and w.isascii() and w[:-1].isalpha()}
-            parts |= {w: (w.lower(), "") for w in new if w.isascii() and w.isalpha() and not w.islower()}
-            unknown = {x for w in new for x in parts.get(w, (w,)) if x not in known}
-            if unknown:
-                learn(unknown)
-            known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words; many are encoded in one call."""
+        known, plain = self.known, [w for w in words if MARK not in w]
+        ids = np.array(self.tokenizer.encode(f" {MARK} ".join(plain), add_special_tokens=False).ids, "<u4")
+        cuts = np.flatnonzero(ids == self.mark[0])
+        if len(self.mark) == 1 and len(cuts) == len(plain) - 1:
+            data, cuts = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
+            known.update((w, data[4 * a + 4 : 4 * b]) for w, a, b in zip(plain, cuts, cuts[1:]))
+            words = words - set(plain)
+        for word in words:
+            known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def of(self, words: set[str]) -> dict[str, bytes]:
+        """A table that holds the ids of all of `words`."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
+        known, parts = self.known, {}
+        new = [w for w in words if w not in known]
+        for word in new:
+            # ASCII letters are encoded in lower case, and apart from the signs after them.
+            letters = word.rstrip(string.punctuation)
+            if letters.isascii() and letters.isalpha() and not (letters == word and word.islower()):
+                parts[word] = (letters.lower(), word[len(letters) :])
+        unknown = {x for w in new for x in parts.get(w, (w,)) if x not in known}
+        if unknown:
+            self._learn(unknown)
+        known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
+        return known
+
+
+@functools.lru_cache(maxsize=1)
+def _word_ids(tokenizer_file: str) -> WordIds:
+    return WordIds(tokenizer_file)
 
+
+def _cutter(tokenizer_file: str, end_id: int, capacity: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids, end = _word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out: list[tuple] = []
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.slice(first, TEXTS_AT_ONCE)
                 texts = [(text or "").replace("\n", " ").split(" ") for text in rows.column(1).to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                    known[""] = b""
-                look_up(list(set().union(*texts)))
+                known = word_ids.of(set().union(*texts))
                 for id, words in zip(rows.column(0).to_pylist(), texts):
                     ids = b"".join([known[w] for w in words]) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
