@@ -1,5 +1,9 @@
 import datetime as dt
 
+import pytest
+
+from wardline.sinks import tables
+from wardline.streaming import encounters
 from wardline.streaming.encounters import ingest_encounters
 from wardline.streaming.landing import loaded_cases, stream_case_files
 
@@ -56,3 +60,40 @@ def test_case_files_loaded_once_each(spark, ws):
     got = sorted((r.source_path, r.date, r.cases) for r in loaded_cases(spark, table).collect())
     assert got == [("c/1.csv", dt.date(2020, 3, 1), 5), ("c/3.csv", dt.date(2020, 3, 2), 6)]
     assert [r.source_path for r in spark.table(rejected).collect()] == ["c/2.csv"]
+
+
+def test_stopped_merge_loses_no_encounter(spark, ws, monkeypatch):
+    feed, table, ckpt = ws.folder("feed"), ws.table("current"), ws.folder("ckpt")
+    schema = spark.createDataFrame([], E_SCHEMA).schema
+    first = [enc(i, T(2014, 1, i), T(2015, 1, 1), 60) for i in (1, 2)]
+    spark.createDataFrame(first, E_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+    ingest_encounters(spark, feed, schema, table, ckpt)
+    # The only two rows of 2014 move to 2016, and the merge stops after the old table is dropped.
+    second = [enc(i, T(2016, 1, i), T(2017, 1, 1), 61) for i in (1, 2)] + [enc(3, None, T(2017, 1, 1), 62)]
+    spark.createDataFrame(second, E_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+    drop = tables.drop_table
+
+    def stop_after_drop(session, name):
+        drop(session, name)
+        if name == table:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(tables, "drop_table", stop_after_drop)
+    with pytest.raises(KeyboardInterrupt):
+        ingest_encounters(spark, feed, schema, table, ckpt)
+    monkeypatch.undo()
+    ingest_encounters(spark, feed, schema, table, ckpt)
+    got = sorted((r.encounter_id, r.pulse, r.admit_year) for r in spark.table(table).collect())
+    assert got == [(1, 61, 2016), (2, 61, 2016), (3, 62, None)]
+
+
+def test_failed_merge_is_made_up_by_the_next_run(spark, ws, monkeypatch):
+    feed, table, ckpt = ws.folder("feed"), ws.table("current"), ws.folder("ckpt")
+    schema = spark.createDataFrame([], E_SCHEMA).schema
+    spark.createDataFrame([enc(1, None, T(2015, 1, 1), 60)], E_SCHEMA).write.mode("append").parquet(feed)
+    monkeypatch.setattr(encounters, "merge_arrivals", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        ingest_encounters(spark, feed, schema, table, ckpt)
+    monkeypatch.undo()
+    ingest_encounters(spark, feed, schema, table, ckpt)
+    assert [r.encounter_id for r in spark.table(table).collect()] == [1]

@@ -7,45 +7,85 @@ a failed job leaves no partial rows under the table.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Between a table's name and the time of writing, in the name of rows that are to replace it.
+NEXT = "__next_"
+
 
 def replace_table(
-    df: DataFrame, table: str, partition_by: Sequence[str] = (), max_records_per_file: int | None = None
+    df: DataFrame,
+    table: str,
+    partition_by: Sequence[str] = (),
+    max_records_per_file: int | None = None,
+    properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as ``table``, replacing any previous contents; return it read back.
 
-    The new rows are written beside a stored table, which is dropped only then;
-    if the write fails, it stays as it was.  A replacement that stopped between
-    the drop and the renaming is finished first.
+    The new rows are written under a name of their own.  Only then is the old
+    table dropped and the new one renamed, so a write that fails leaves the old
+    table as it was and no partial files at the table's place.  A replacement
+    that stopped between the drop and the renaming is finished by
+    :func:`finish_replacement`.  ``df`` may read ``table`` itself.
     ``max_records_per_file`` splits a task's output into several files, which
-    keeps files bounded however large a partition grows.
+    keeps files bounded however large a partition grows.  ``properties`` are
+    table properties that take effect together with the new rows.
     """
     spark = df.sparkSession
-    beside = _beside(table)
-    if not table_exists(spark, table) and table_exists(spark, beside):
-        spark.sql(f"ALTER TABLE {beside} RENAME TO {table}")
-    stored = table_exists(spark, table)
-    if stored:
-        drop_table(spark, beside)
-    writer = df.write.mode("overwrite").format("parquet")
+    finish_replacement(spark, table)
+    beside = _named_like(table, f"{NEXT}{time.time_ns():020d}")
+    writer = df.write.mode("errorifexists").format("parquet")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(beside if stored else table)
-    if stored:
-        drop_table(spark, table)
-        spark.sql(f"ALTER TABLE {beside} RENAME TO {table}")
+    writer.saveAsTable(beside)
+    if properties:
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {beside} SET TBLPROPERTIES ({listed})")
+    drop_table(spark, table)
+    _rename(spark, beside, table)
     return spark.table(table)
 
 
-def _beside(table: str) -> str:
-    return f"{table[:-1]}__next`" if table.endswith("`") else f"{table}__next"
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Give ``table`` its name back if a replacement stopped after dropping the old rows.
+
+    Call it before testing whether a table exists that jobs replace.
+    """
+    if table_exists(spark, table):
+        return
+    *database, name = table.replace("`", "").split(".")
+    waiting = [
+        t.name
+        for t in spark.catalog.listTables(".".join(database) or None, f"{name}{NEXT}*")
+        if not t.isTemporary
+    ]
+    if waiting:
+        newest = _named_like(table, max(waiting)[len(name):])
+        _rename(spark, newest, table)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+    if any(c.isPartition for c in spark.catalog.listColumns(new.replace("`", ""))):
+        # Without a metastore, the catalog still looks for the partitions under the old name.
+        spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
+
+
+def _named_like(table: str, ending: str) -> str:
+    return f"{table[:-1]}{ending}`" if table.endswith("`") else f"{table}{ending}"
+
+
+def table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """The value of one table property, or null when it is not set."""
+    found = [r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r["key"] == key]
+    return found[0] if found else None
 
 
 def create_new_table(df: DataFrame, table: str) -> DataFrame:
@@ -128,3 +168,12 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").insertInto(table)
     finally:
         spark.conf.set(key, previous if previous is not None else "static")
+
+
+def write_batch(df: DataFrame, table: str, batch_column: str) -> None:
+    """Store one batch in ``table``, partitioned by ``batch_column``; a repeated batch replaces itself."""
+    finish_replacement(df.sparkSession, table)
+    if table_exists(df.sparkSession, table):
+        overwrite_partitions(df, table)
+    else:
+        replace_table(df, table, partition_by=[batch_column])

@@ -16,28 +16,21 @@ from pyspark.sql.types import StructType
 
 from wardline.plans.loads import CASES_FIELDS
 from wardline.session import configure, shared_dir
-from wardline.sinks.tables import overwrite_partitions, replace_table, table_exists
+from wardline.sinks.tables import write_batch
 from wardline.sources.delimited import parse_typed
 from wardline.sources.landing import with_text
 
 BATCH_COLUMN = "load_batch"
 
 
-def _write_batch_output(df: DataFrame, table: str) -> None:
-    if table_exists(df.sparkSession, table):
-        overwrite_partitions(df, table)
-    else:
-        replace_table(df, table, partition_by=[BATCH_COLUMN])
-
-
 def load_cases_batch(batch: DataFrame, batch_id: int, table: str, rejected_table: str) -> None:
     """Parse one batch of delivered case files; store rows and rejected paths under the batch id."""
     files = with_text(batch.where(F.col("kind") == F.lit("cases_csv"))).persist()
     try:
         rows, rejected = parse_typed(files, CASES_FIELDS, ",")
         tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
-        _write_batch_output(rows.select("*", tag), table)
-        _write_batch_output(rejected.select("*", tag), rejected_table)
+        write_batch(rows.select("*", tag), table, BATCH_COLUMN)
+        write_batch(rejected.select("*", tag), rejected_table, BATCH_COLUMN)
     finally:
         files.unpersist()
 
