@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import rows_of_spark, rows_of_sql
-from wardline.plans import basics, current, exports, marts, migration, quality, subsets, wide
+from wardline.plans import basics, current, exports, marts, migration, quality, release, stays, subsets, survey, wide
 
 CASES = [
     (wide.denormalize_encounters, wide.WIDE_ROWS_SQL),
@@ -27,6 +27,12 @@ CASES = [
     (migration.migrate_table_job, migration.KEY_CLEAN_PATIENTS_SQL),
     (migration.create_then_populate_job, migration.DISTINCT_PATIENT_IDS_SQL),
     (migration.insert_select, migration.ENCOUNTERS_SINCE_2010_SQL),
+    (current.encounter_version_history, current.ENCOUNTER_VERSIONS_SQL),
+    (stays.readmission_rates, stays.READMISSION_RATES_SQL),
+    (stays.daily_census, stays.DAILY_CENSUS_SQL),
+    (stays.comorbidity_pairs, stays.COMORBIDITY_PAIRS_SQL),
+    (survey.survey_income_estimates, survey.INCOME_ESTIMATES_SQL),
+    (release.keyed_subset_release, release.RELEASE_ACCOUNT_SQL),
     (marts.department_year_crosstab, marts.DEPARTMENT_YEAR_COUNTS_SQL),
 ]
 

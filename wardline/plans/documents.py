@@ -16,6 +16,10 @@ from wardline.operators.sequence import sequential_ids
 from wardline.session import Workspace, configure
 from wardline.sinks.tables import replace_table, swap_in
 from wardline.sources.landing import landed_files, text_lines, with_text
+from wardline.sources.tables import read_table
+
+# The identifier system of the hospital's medical record numbers.
+RECORD_NUMBER_SYSTEM = "urn:example:mrn"
 
 
 def parse_document(text: Column) -> Column:
@@ -140,6 +144,62 @@ def promote_identifier(docs: DataFrame) -> DataFrame:
     )
 
 
+# --- documents and patients ------------------------------------------------------
+
+
+def document_numbers(pretty: DataFrame, lines: DataFrame, number_system: str) -> DataFrame:
+    """Every delivered document with its patient's number in ``number_system``.
+
+    ``pretty`` files hold one document, ``lines`` files one on each line.
+    Columns: file_id, source_path, line (from 1), valid, and mrn: the value of
+    the first identifier of that system, null without one.  A single identifier
+    object counts like a list of one.
+    """
+    configure(pretty.sparkSession)
+    one_each = pretty.select("file_id", "source_path", F.lit(1).alias("line"), "text")
+    of_lines = lines.select("file_id", "source_path", F.posexplode_outer(text_lines(F.col("text"))).alias("pos", "text"))
+    of_lines = of_lines.select("file_id", "source_path", (F.coalesce("pos", F.lit(0)) + 1).alias("line"), "text")
+    parsed = one_each.unionByName(of_lines).select(
+        "file_id", "source_path", "line", parse_document(F.col("text")).alias("document")
+    )
+    given = F.variant_get("document", "$.identifier", "variant")
+    listed = F.coalesce(F.try_variant_get(given, "$", "array<variant>"), F.array(given))
+    wanted = F.filter(listed, lambda i: F.try_variant_get(i, "$.system", "string") == F.lit(number_system))
+    return parsed.select(
+        "file_id",
+        "source_path",
+        "line",
+        F.col("document").isNotNull().alias("valid"),
+        F.try_variant_get(F.get(wanted, F.lit(0)), "$.value", "string").alias("mrn"),
+    )
+
+
+def match_patients(numbered: DataFrame, patients: DataFrame) -> DataFrame:
+    """The patient of each document: matched, ambiguous, unknown, or no_mrn without a number.
+
+    The smallest and the largest patient_id of a number tell whether it has
+    several, so numbers shared by very many rows cost no more than others.
+    """
+    candidates = (
+        patients.where(F.col("mrn").isNotNull() & F.col("patient_id").isNotNull())
+        .groupBy("mrn")
+        .agg(F.min("patient_id").alias("least"), F.max("patient_id").alias("most"))
+    )
+    outcome = (
+        F.when(F.col("mrn").isNull(), "no_mrn")
+        .when(F.col("least").isNull(), "unknown")
+        .when(F.col("least") == F.col("most"), "matched")
+        .otherwise("ambiguous")
+    )
+    return numbered.join(candidates, "mrn", "left").select(
+        "file_id",
+        "line",
+        "mrn",
+        outcome.alias("outcome"),
+        F.when(F.col("least") == F.col("most"), F.col("least")).alias("patient_id"),
+    )
+
+
 # --- jobs ------------------------------------------------------------------------
 
 
@@ -185,6 +245,17 @@ def extract_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
+def patient_document_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link every delivered document to a hospital patient; list those that are not valid."""
+    configure(spark)
+    ws = Workspace.fresh(spark, "fhir")
+    pretty, lines = (with_text(landed_files(spark, source_dir, kind)) for kind in ("fhir_pretty", "fhir_lines"))
+    # Stored, so that documents are parsed once for both results.
+    found = replace_table(document_numbers(pretty, lines, RECORD_NUMBER_SYSTEM), ws.table("documents"))
+    replace_table(found.where(~F.col("valid")).select("file_id", "source_path", "line"), ws.table("rejected_documents"))
+    return match_patients(found.where("valid"), read_table(spark, source_dir, "patients"))
+
+
 def promote_json_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill id and system of the loaded documents from their first identifier; replace the table."""
     configure(spark)

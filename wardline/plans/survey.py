@@ -82,6 +82,55 @@ def replace_cleaned(spark: SparkSession, cleaned: DataFrame, target: str) -> Dat
     return create_new_table(cleaned, target)
 
 
+def mean_by_group(survey: DataFrame, group: str, value: str, weight: str, stratum: str, unit: str) -> DataFrame:
+    """Weighted mean of ``value`` per ``group`` with its design-based standard error.
+
+    The sample is every row with a positive weight and a known stratum and
+    unit.  A group's error comes from the spread, within each stratum, of the
+    units' summed linearised values; units without members of the group count
+    as zero, and a stratum with a single unit adds nothing.  After one pass over
+    the sample, everything works on sums per unit and group.
+    """
+    w, y = F.col(weight), F.col(value)
+    member = F.col(group).isNotNull() & y.isNotNull()
+    per_unit = (
+        survey.where((w > 0) & F.col(stratum).isNotNull() & F.col(unit).isNotNull())
+        .groupBy(stratum, unit, F.when(member, F.col(group)).alias(group))
+        .agg(F.count(F.lit(1)).alias("respondents"), F.sum(w).alias("w"), F.sum(w * y).alias("wy"))
+    )
+    units = per_unit.groupBy(stratum).agg(F.count_distinct(unit).alias("units"))
+    members = per_unit.where(F.col(group).isNotNull())
+    means = members.groupBy(group).agg(
+        F.sum("respondents").alias("respondents"),
+        F.sum("w").alias("population"),
+        (F.sum("wy") / F.sum("w")).alias("mean_ratio"),
+    )
+    totals = members.join(means.select(group, "population", "mean_ratio"), group).select(
+        group, stratum, ((F.col("wy") - F.col("mean_ratio") * F.col("w")) / F.col("population")).alias("z")
+    )
+    average = F.aggregate("z", F.lit(0.0), lambda a, z: a + z) / F.col("units")
+    # A unit holds at most one total of a group, so the arrays are as long as a stratum has units.
+    spread = (
+        totals.groupBy(group, stratum)
+        .agg(F.collect_list("z").alias("z"))
+        .join(units, stratum)
+        .select(group, "units", "z", average.alias("m"))
+        .select(
+            group,
+            F.when(
+                F.col("units") > 1,
+                F.col("units") / (F.col("units") - 1)
+                * (
+                    F.aggregate("z", F.lit(0.0), lambda a, z: a + (z - F.col("m")) * (z - F.col("m")))
+                    + (F.col("units") - F.size("z")) * F.col("m") * F.col("m")
+                ),
+            ).otherwise(F.lit(0.0)).alias("variance"),
+        )
+    )
+    errors = spread.groupBy(group).agg(F.round(F.sqrt(F.sum("variance")), 6).alias("std_error"))
+    return means.join(errors, group)
+
+
 def clean_numeric_survey(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned survey numbers (standard rule), stored in place of the previous table."""
     configure(spark)
@@ -93,3 +142,30 @@ def clean_numeric_survey_strict(spark: SparkSession, source_dir: str) -> DataFra
     """Cleaned survey numbers (strict rule: only the stray zero changes, missing stays missing)."""
     configure(spark)
     return clean_survey(read_table(spark, source_dir, "survey_demo"), strict=True)
+
+
+def survey_income_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The population's mean income ratio per ethnic group, with its standard error."""
+    survey = clean_numeric_survey_strict(spark, source_dir)
+    return mean_by_group(
+        survey, "ethnic_group", "income_ratio", "interview_weight", "pseudo_stratum", "pseudo_psu"
+    )
+
+
+INCOME_ESTIMATES_SQL = """
+WITH c AS (
+  SELECT TRY_CAST(trunc(ethnic_group) AS BIGINT) AS g, TRY_CAST(trunc(pseudo_stratum) AS BIGINT) AS h,
+         TRY_CAST(trunc(pseudo_psu) AS BIGINT) AS u,
+         interview_weight AS w, CASE WHEN income_ratio = 5.397605346934028e-79 THEN 0 ELSE income_ratio END AS y
+  FROM (SELECT ethnic_group, pseudo_stratum, pseudo_psu,  -- missing values are NaN, which file statistics leave out
+               CAST(nullif(interview_weight::VARCHAR, 'nan') AS DOUBLE) AS interview_weight,
+               CAST(nullif(income_ratio::VARCHAR, 'nan') AS DOUBLE) AS income_ratio
+        FROM survey_demo)),
+s AS (SELECT * FROM c WHERE w > 5.397605346934028e-79 AND h IS NOT NULL AND u IS NOT NULL),
+m AS (SELECT g, count(*) AS n, sum(w) AS p, sum(w * y) / sum(w) AS r
+      FROM s WHERE g IS NOT NULL AND y IS NOT NULL GROUP BY g),
+t AS (SELECT m.g, h, u, sum(CASE WHEN s.g = m.g AND y IS NOT NULL THEN w * (y - r) / p ELSE 0 END) AS z
+      FROM s, m GROUP BY ALL),
+v AS (SELECT g, h, CASE WHEN count(*) = 1 THEN 0 ELSE count(*) * var_samp(z) END AS v FROM t GROUP BY ALL)
+SELECT g, n, p, r, round(sqrt((SELECT sum(v) FROM v WHERE v.g = m.g)), 6) FROM m
+"""

@@ -10,6 +10,7 @@ same rows from every layout.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -434,6 +435,23 @@ def yearly_partition_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return yearly_shares(patients, encounters)
 
 
+def layout_build_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and elapsed seconds of building each layout of the wide table from its sources."""
+    layouts = {
+        "flat": denormalize_encounters,
+        "clustered": cluster_by_column,
+        "yearly": yearly_partitioned_load,
+        "daily": daily_partitioned_load,
+    }
+    costs = []
+    for layout, build in layouts.items():
+        start = time.monotonic()
+        stored = build(spark, source_dir)
+        seconds = time.monotonic() - start
+        costs.append((layout, stored.count(), seconds))
+    return spark.createDataFrame(costs, "layout string, rows bigint, seconds double")
+
+
 def cluster_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the wide table clustered by admit_date; return it read back."""
     patients, encounters = _inputs(spark, source_dir)
