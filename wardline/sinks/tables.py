@@ -48,6 +48,9 @@ def replace_table(
     if properties:
         listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {beside} SET TBLPROPERTIES ({listed})")
+    if table_exists(spark, table):
+        # DataFrames that read the partitions of the old rows forget their files and find the new ones.
+        spark.catalog.refreshTable(table)
     drop_table(spark, table)
     _rename(spark, beside, table)
     return spark.table(table)
