@@ -91,6 +91,21 @@ def test_benchmark_items_are_found_edited_or_not(spark):
     assert find_benchmark_items(rows.limit(0), benchmark).collect() == []
 
 
+def test_altered_items_are_found_however_many_documents_share_them(spark):
+    r = random.Random(7)
+    items = [(k, _text(r, "abcdefghijkl", 30)) for k in range(4)]
+    filler = lambda n: _text(r, "mnopqrst", n)
+    # Copies with the same changed word, and copies of the first 60 %; item 3 also has many whole copies.
+    changed = {k: " ".join([*items[k][1].split()[:14], "other", *items[k][1].split()[15:]]) for k in (0, 3)}
+    cut = {k: " ".join(items[k][1].split()[:18]) for k in (1, 2)}
+    passages = [(0, changed[0])] * 21 + [(1, cut[1])] * 21 + [(2, cut[2])] * 1000 + [(3, changed[3])] * 1000 + [(3, items[3][1])] * 50
+    documents = [(k, f"{filler(20)} {text} {filler(5)}") for k, (_, text) in enumerate(passages)]
+    rows, benchmark = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(x.doc_id, x.item_id): x.similarity for x in find_benchmark_items(rows, benchmark).collect()}
+    assert set(found) == {(k, i) for k, (i, _) in enumerate(passages)}
+    assert {round(found[k, i], 2) for k, (i, _) in enumerate(passages)} == {0.6, 0.95, 1.0}
+
+
 def test_alignment_scores():
     a = np.arange(10)
     assert align(a, a) == (10.0, 10)

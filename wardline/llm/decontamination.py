@@ -1,14 +1,14 @@
 """Find benchmark items inside documents, also edited ones.
 
-1. Documents are counted for every three-word run of the benchmark.  For each item, its
-   rarest runs become seeds: rare for that item, so an item that half the corpus quotes
-   keeps its seeds as well.
-2. Every document is searched for seeds.  Around each seed found, the item's words are
-   aligned with the document's by Smith-Waterman, which allows for changed, missing and
-   added words.
-3. The score is the alignment's share of a perfect copy's.
-
-Documents are read twice and never shuffled.  A benchmark too large for a task's memory is
+1. Every document is searched for the three-word runs of the benchmark.  Each run found
+   marks the passage where its item would lie.  No run is left out for being common, so
+   what is found in a document doesn't depend on the others.
+2. Passages with too few of the item's words to reach the smallest score are dropped.
+3. In the others, the item's words are aligned with the document's by Smith-Waterman, which
+   allows for changed, missing and added words.  The score is the alignment's share of a
+   perfect copy's.
+
+Documents are read once and never shuffled.  A benchmark too large for a task's memory is
 searched for in blocks.
 """
 
@@ -26,8 +26,8 @@ from wardline.session import shared_dir
 
 RUN = 3
 BLOCK_BYTES = 64 << 20
-# A run is a seed if no more documents have it than this, or than four times the item's rarest run.
-RARE = 20
+# Shared runs, or words of passages, that are looked at together.
+PORTION = 1 << 20
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 HITS = "doc_id long, item_id long, similarity double, first_word long, last_word long"
 
@@ -55,8 +55,32 @@ def _hashed(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield first, words, firsts, *shingle_hashes(words, firsts, RUN)
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut a list into parts whose sizes add up to about PORTION; an element is never cut."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(sizes)]):
+        yield slice(int(a), int(b))
+
+
+def _words_held(item_words: np.ndarray, item_firsts: np.ndarray, items: np.ndarray, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many words of its item each passage has; no alignment can match more."""
+    lengths, held = item_firsts[items + 1] - item_firsts[items], np.zeros(len(items), np.int64)
+    for part in _portions(lengths + ends - begins):
+        wanted, there = lengths[part], (ends - begins)[part]
+        # Words of different passages must not meet.
+        salts = np.arange(len(wanted), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        left = item_words[_ranges(item_firsts[items[part]], wanted)] + np.repeat(salts, wanted)
+        right = words[_ranges(begins[part], there)] + np.repeat(salts, there)
+        held[part] = np.bincount(np.repeat(np.arange(len(wanted)), wanted), np.isin(left, right), len(wanted))
+    return held
+
+
 def _search(documents: DataFrame, items: list[tuple[int, str]], least: float) -> DataFrame:
-    spark = documents.sparkSession
     words, runs, owners, places = [], [], [], []
     for first, hashes, firsts, shingles, heads in _hashed(pa.array([t for _, t in items], pa.string())):
         for k in range(len(firsts) - 1):
@@ -65,60 +89,50 @@ def _search(documents: DataFrame, items: list[tuple[int, str]], least: float) ->
             owners.append(np.full(len(runs[-1]), first + k))
             places.append(np.arange(len(runs[-1])))
     runs, owners, places = np.concatenate(runs), np.concatenate(owners), np.concatenate(places)
-    known = spark.sparkContext.broadcast(np.unique(runs))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
-        total = np.zeros(len(table), np.int64)
-        for batch in batches:
-            for _, _, _, shingles, heads in _hashed(batch.column("text")):
-                place = np.minimum(np.searchsorted(table, shingles), len(table) - 1)
-                found = np.flatnonzero(table[place] == shingles)
-                text = np.searchsorted(heads, found, "right")
-                total += np.bincount(np.unique(text * len(table) + place[found]) % len(table), minlength=len(table))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["run", "n"])
-
-    counted = documents.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(len(known.value), np.int64)
-    frequency[counted["run"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-    frequency = frequency[np.searchsorted(known.value, runs)]
-    rarest = np.full(len(words), np.iinfo(np.int64).max)
-    np.minimum.at(rarest, owners, np.maximum(frequency, 1))
-    seeds = np.flatnonzero(frequency <= np.maximum(RARE, 4 * rarest[owners]))
-    seeds = seeds[np.argsort(runs[seeds], kind="stable")]
-    shared = spark.sparkContext.broadcast((runs[seeds], owners[seeds], places[seeds], words, [i for i, _ in items]))
+    order = np.argsort(runs, kind="stable")
+    item_firsts = np.concatenate([[0], np.cumsum([len(x) for x in words])])
+    shared = documents.sparkSession.sparkContext.broadcast((runs[order], owners[order], places[order], np.concatenate(words), item_firsts, [i for i, _ in items]))
+
+    def passages(shingles: np.ndarray, heads: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield (texts, items, first words, ends) of the passages where items may lie, all of a text's at once."""
+        runs, owners, places, _, item_firsts, _ = shared.value
+        low = np.searchsorted(runs, shingles)
+        found = np.flatnonzero(runs[np.minimum(low, len(runs) - 1)] == shingles)
+        low, times = low[found], np.searchsorted(runs, shingles[found], "right") - low[found]
+        owner = np.searchsorted(heads, found, "right") - 1
+        for part in _portions(np.bincount(owner, times, len(heads) - 1).astype(np.int64)):
+            some = slice(*np.searchsorted(owner, [part.start, part.stop]))
+            run, at, text = _ranges(low[some], times[some]), np.repeat(found[some], times[some]), np.repeat(owner[some], times[some])
+            item = owners[run]
+            length = item_firsts[item + 1] - item_firsts[item]
+            # Where the whole item would lie if it were copied around this run, and half its length on both sides.
+            start = at - heads[text] - places[run] + firsts[text]
+            begin, end = np.maximum(firsts[text], start - length // 2), np.minimum(firsts[text + 1], start + length + length // 2)
+            order = np.lexsort((start, item, text))
+            text, item, begin, end = text[order], item[order], begin[order], end[order]
+            fresh = np.ones(len(text) + 1, bool)
+            fresh[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > end[:-1])
+            yield text[fresh[:-1]], item[fresh[:-1]], begin[fresh[:-1]], end[fresh[1:]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, owners, places, items, ids = shared.value
+        *_, item_words, item_firsts, ids = shared.value
         for batch in batches:
             out = []
             for first, words, firsts, shingles, heads in _hashed(batch.column("text")):
-                low, high = np.searchsorted(seeds, shingles), np.searchsorted(seeds, shingles, "right")
-                near: dict[tuple[int, int], list[tuple[int, int]]] = {}
-                for at in np.flatnonzero(high > low):
-                    text = int(np.searchsorted(heads, at, "right")) - 1
-                    for s in range(low[at], high[at]):
-                        # Where the whole item would lie if it were copied around this seed.
-                        item, start = int(owners[s]), int(at - heads[text] - places[s])
-                        length = len(items[item])
-                        near.setdefault((text, item), []).append((max(0, start - length // 2), start + length + length // 2))
-                for (text, item), spans in near.items():
-                    document, best = words[firsts[text] : firsts[text + 1]], (0.0, 0, 0)
-                    merged: list[list[int]] = []
-                    for a, b in sorted(spans):
-                        if merged and a <= merged[-1][1]:
-                            merged[-1][1] = max(merged[-1][1], b)
-                        else:
-                            merged.append([a, b])
-                    for a, b in merged:
-                        score, end = align(items[item], document[a:b])
-                        if score > best[0]:
-                            best = (score, a, a + end)
-                    similarity = best[0] / (MATCH * len(items[item]))
+                best: dict[tuple[int, int], tuple[float, int, int]] = {}
+                for texts, items, begins, ends in passages(shingles, heads, firsts):
+                    held = _words_held(item_words, item_firsts, items, words, begins, ends)
+                    near = np.flatnonzero(held / (item_firsts[items + 1] - item_firsts[items]) >= least)
+                    for text, item, a, b in zip(*(x[near].tolist() for x in (texts, items, begins, ends))):
+                        score, end = align(item_words[item_firsts[item] : item_firsts[item + 1]], words[a:b])
+                        if score > best.get((text, item), (0.0,))[0]:
+                            best[text, item] = (score, a, a + end)
+                for (text, item), (score, a, b) in best.items():
+                    whole = item_words[item_firsts[item] : item_firsts[item + 1]]
+                    similarity = score / (MATCH * len(whole))
                     if similarity >= least:
-                        _, back = align(items[item][::-1], document[best[1] : best[2]][::-1])
-                        out.append((batch.column("id")[first + text].as_py(), ids[item], similarity, best[2] - back, best[2] - 1))
+                        _, back = align(whole[::-1], words[a:b][::-1])
+                        out.append((batch.column("id")[first + text].as_py(), ids[item], similarity, int(b - back - firsts[text]), int(b - 1 - firsts[text])))
             columns = list(zip(*out)) or [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "similarity", "first_word", "last_word"])
