@@ -2,7 +2,8 @@
 
 Documents of poor quality, near duplicates and documents that hold benchmark items go;
 personal data are redacted in the rest, which is then packed.  Every stage takes a table
-with the columns of `documents` and works on all that the stage before it kept.
+with the columns of `documents` and works on all that the stage before it kept.  Rows are
+judged and dropped by a key of their own, so a doc_id may be repeated or null.
 """
 
 from __future__ import annotations
@@ -21,26 +22,41 @@ from wardline.llm.quality_rules import quality_verdicts
 from wardline.session import shared_dir
 
 SEQUENCE_TOKENS, END_ID = 4096, 1
+ROW = "row_key"
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the documents whose doc_id is in `unwanted`; documents with a null doc_id stay."""
-    return docs.join(unwanted.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Give every row a key, unless it has one; the checkpoint keeps it the same in every reading."""
+    if ROW in docs.columns:
+        return docs
+    shared_dir(docs.sparkSession)
+    return docs.withColumn(ROW, F.monotonically_increasing_id()).checkpoint()
+
+
+def _without(docs: DataFrame, unwanted: DataFrame, key: str = ROW) -> DataFrame:
+    """Drop the rows whose key is in column `key` of `unwanted`."""
+    return docs.join(unwanted.select(F.col(key).alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _without(docs, quality_verdicts(docs).where("NOT kept"))
+    docs = _keyed(docs)
+    return _without(docs, quality_verdicts(docs, id=ROW).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    return _without(docs, near_duplicate_components(docs, words=5, percent=80).where("NOT kept"))
+    """Keep the document with the smallest doc_id of every group of near duplicates; one with a null doc_id only if all are null."""
+    docs = _keyed(docs)
+    groups = near_duplicate_components(docs, words=5, percent=80, id=ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    firsts = docs.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return docs.join(firsts.select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold half of a benchmark item or more."""
-    return _without(docs, find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    docs = _keyed(docs)
+    return _without(docs, find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id=ROW), "doc_id")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
