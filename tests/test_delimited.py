@@ -1,9 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from wardline.plans.loads import CASES_FIELDS, ILI_FIELDS
 from wardline.sinks.delimited import export_delimited
-from wardline.sources.delimited import infer_types, parse_strings, parse_typed
+from wardline.sources.delimited import infer_types, parse_strings, parse_typed, split_by_layout, split_records
 
 CASES_HEADER = "date,county,state,fips,cases,deaths"
 
@@ -26,6 +27,35 @@ def test_typed_load_accepts_dialect_and_rejects_whole_files(spark):
     assert sorted(r.source_path for r in rejected.collect()) == ["v", "w"]
 
 
+def test_stray_quotes_reject_the_file(spark):
+    # Made-up files: a quote that opens no field, or is never closed, hides where fields and lines end.
+    good = "2020-03-02,\"two\n\"\"lines\"\"\",S,01001,1,2"
+    bad = {
+        "first field": 'x"2020-03-01,A,S,01001,1,2',
+        "middle field": '2020-03-01,A "B" C,S,01001,1,2',
+        "after a quoted field": '2020-03-01,"A" B,S,01001,1,2',
+        "last field": '2020-03-01,A,S,01001,1,2"',
+        "unclosed": '2020-03-01,"A,S,01001,1,2',
+    }
+    items = [(k, f"{CASES_HEADER}\n{good}\n{line}\n{good}") for k, line in bad.items()] + [("fine", f"{CASES_HEADER}\r\n{good}\r\n{good}")]
+    rows, rejected = parse_typed(files(spark, items), CASES_FIELDS, ",")
+    assert [(r.source_path, r.county) for r in rows.collect()] == [("fine", 'two\n"lines"')] * 2
+    assert {r.source_path for r in rejected.collect()} == set(bad)
+    kept, others = split_by_layout(files(spark, items), CASES_HEADER.split(","), ",")
+    assert [r.source_path for r in kept.collect()] == ["fine"] and {r.source_path for r in others.collect()} == set(bad)
+    tabs = "region\tweek\tweek_end_date\tcli\tili\n"
+    items = [("stray", tabs + 'Z"\t2020-07\t3/7/2020\t\t1.5\n'), ("fine", tabs + '"a\tb"\t2020-07\t3/7/2020\t\t1.5\n')]
+    rows, rejected = parse_typed(files(spark, items), ILI_FIELDS, "\t")
+    assert [r.region for r in rows.collect()] == ["a\tb"] and [r.source_path for r in rejected.collect()] == ["stray"]
+
+
+def test_records_make_up_the_whole_text(spark):
+    texts = {"": [], "a": ["a"], "a\n": ["a"], "a\n\n": ["a", ""], "\n": [""], "a,\r\nb": ["a,", "b"], '"x"\r\n': ['"x"'], 'a"\nb': None, '"' + "q" * 200_000 + '""\n"': 1}
+    got = files(spark, [(str(k), t) for k, t in enumerate(texts)]).select("text", split_records(F.col("text"), ",").alias("r")).collect()
+    for r in got:
+        assert (len(r.r) if texts[r.text] == 1 else r.r) == texts[r.text], r.text[:20]
+
+
 def test_month_first_dates(spark):
     text = "region\tweek\tweek_end_date\tcli\tili\nZ\t2020-07\t3/7/2020\t\t1.5\n"
     rows, rejected = parse_typed(files(spark, [("i", text)]), ILI_FIELDS, "\t")

@@ -1,7 +1,13 @@
 import contextlib
 import io
 
+import pytest
+from pyspark.sql import functions as F
+
+from wardline.operators.skew import anti_join, join_on_hot_key, semi_join
 from wardline.plans import current, marts, quality, subsets, wide
+from wardline.plans.documents import match_patients
+from wardline.plans.release import with_fate
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -45,11 +51,9 @@ def test_no_python_in_relational_jobs(spark, small_dir):
         assert not any(op in plan for op in PYTHON_OPERATORS), job.__name__
 
 
-def test_adaptive_execution_splits_a_hot_key_in_inner_joins(spark):
-    from pyspark.sql import functions as F
-
-    from wardline.operators.skew import join_on_hot_key
-
+@pytest.fixture()
+def split_early(spark):
+    """Settings under which a few thousand rows of one key count as skewed."""
     settings = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -58,21 +62,31 @@ def test_adaptive_execution_splits_a_hot_key_in_inner_joins(spark):
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     }
     previous = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        # One key holds a third of the child rows.
-        child = spark.range(30_000).select(
-            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v")
-        ).repartition(8)
-        parent = spark.range(30_000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("p"))
-        joined = join_on_hot_key(parent, child, "k", how="inner")
-        assert joined.count() == 30_000
-        joined.collect()
-        assert "skew=true" in plan_text(joined)
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in previous.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("how", ["inner", "semi", "anti", "fate", "documents"])
+def test_adaptive_execution_splits_a_hot_key(spark, split_early, how):
+    # One key holds a third of the child rows.
+    hot = F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id"))
+    child = spark.range(30_000).select(hot.alias("k"), F.col("id").alias("v")).repartition(8)
+    parent = spark.range(0, 30_000, 2).select(F.col("id").alias("k"), (F.col("id") * 2).alias("p"))
+    known = sum(1 for i in range(30_000) if i % 3 and i % 2 == 0)
+    if how == "inner":
+        joined, rows = join_on_hot_key(parent, child, "k", how="inner"), known
+    elif how == "semi":
+        joined, rows = semi_join(child, parent, "k"), known
+    elif how == "anti":
+        joined, rows = anti_join(child, parent, "k"), 30_000 - known
+    elif how == "fate":
+        joined, rows = with_fate(child, "k", parent.select("k").distinct(), F.lit(True)), 30_000
+    else:
+        documents = child.select(F.col("v").alias("file_id"), F.lit(1).alias("line"), F.col("k").cast("string").alias("mrn"))
+        patients = parent.select(F.col("k").cast("string").alias("mrn"), F.col("k").alias("patient_id"))
+        joined, rows = match_patients(documents, patients), 30_000
+    assert len(joined.collect()) == rows
+    assert "skew=true" in plan_text(joined)

@@ -6,7 +6,8 @@ join sends every row of such a key to one task.
 
 Adaptive execution (enabled by ``wardline.session.configure``) splits a
 skewed shuffle partition at run time for inner, semi and anti joins, on the
-side that holds it.  It cannot split the non-preserved side of an outer join,
+side that holds it, if neither side was grouped by the join key before
+(:func:`join_grouped`).  It cannot split the non-preserved side of an outer join,
 which is exactly the case of patients left-joined to encounters.  For that
 case, and whenever a caller passes a hot-key list, the helpers here route the
 hot keys themselves: they find the hot keys of the large side from a sample,
@@ -19,6 +20,8 @@ of the plain join; only the physical route differs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,13 +145,27 @@ def join_on_hot_key(
     return cold.select(*columns).unionByName(warm)
 
 
+def join_grouped(rows: DataFrame, groups: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(groups, columns, how)`` for ``groups`` that were grouped by ``columns``: one row per value.
+
+    A join on the columns themselves would reuse the grouping's shuffle, and
+    adaptive execution can't split a partition that also feeds an aggregate.  As
+    one key of their own, both sides are dealt anew, so the rows of a value that
+    fills a partition are spread over several tasks.  Null matches nothing.
+    """
+    known = [F.col(c).isNotNull() for c in columns]
+    key = F.when(reduce(and_, known), F.struct(*columns)).alias("__shared")
+    others = [c for c in groups.columns if c not in columns]
+    return rows.select("*", key).join(groups.select(key, *others), "__shared", how).drop("__shared")
+
+
 def _filter_join(child: DataFrame, parent_keys: DataFrame, key: str, how: str, hot: Sequence | None) -> DataFrame:
     # Parent keys are de-duplicated map-side; a hot child key is split by
     # adaptive execution unless the caller routes it explicitly.
     keys = parent_keys.select(key).where(F.col(key).isNotNull()).distinct()
     hot = list(hot or [])
     if not hot:
-        return child.join(keys, key, how)
+        return join_grouped(child, keys, [key], how)
     is_hot = _is_hot(key, hot)
     # At most len(hot) rows: the hot keys that the parent side holds.
     hot_present = keys.where(is_hot)

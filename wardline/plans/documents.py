@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.sequence import sequential_ids
+from wardline.operators.skew import join_grouped
 from wardline.session import Workspace, configure
 from wardline.sinks.tables import replace_table, swap_in
 from wardline.sources.landing import landed_files, text_lines, with_text
@@ -191,7 +192,7 @@ def match_patients(numbered: DataFrame, patients: DataFrame) -> DataFrame:
         .when(F.col("least") == F.col("most"), "matched")
         .otherwise("ambiguous")
     )
-    return numbered.join(candidates, "mrn", "left").select(
+    return join_grouped(numbered, candidates, ["mrn"], "left").select(
         "file_id",
         "line",
         "mrn",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.temporal import timestamp_from_year
 from wardline.operators.keys import KeyViolation, orphan_references, require_key
+from wardline.operators.skew import join_grouped
 from wardline.operators.versions import latest_per_key
 from wardline.plans.current import current_encounters, current_patients
 from wardline.plans.subsets import SUBSET_FROM_YEAR
@@ -33,7 +34,7 @@ def with_fate(rows: DataFrame, reference: str, parents: DataFrame, wanted: Colum
     known = parents.withColumn("__known", F.lit(True))
     broken = F.col(reference).isNotNull() & F.col("__known").isNull()
     fate = F.when(broken, "broken_reference").when(wanted, "written").otherwise("outside")
-    return rows.join(known, reference, "left").select(*[F.col(c) for c in rows.columns], fate.alias("__fate"))
+    return join_grouped(rows, known, [reference], "left").select(*[F.col(c) for c in rows.columns], fate.alias("__fate"))
 
 
 def release_subset(tables: dict[str, DataFrame], year: int, ws: Workspace) -> DataFrame:

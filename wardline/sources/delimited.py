@@ -1,13 +1,15 @@
 """Typed and inferred loading of delimited text held in file rows.
 
 Each file's text is split into records with a linear-time regular expression
-that keeps quoted line breaks inside their record, and each record is parsed
-with Spark's CSV parser (``from_csv``).  Validation runs inside the file's row
+that keeps quoted line breaks inside their record and accounts for every
+character of the file, and each record is parsed with Spark's CSV parser
+(``from_csv``).  Validation runs inside the file's row
 with higher-order functions, so rejecting a whole file on one bad value needs
 no shuffle, however large the file is.
 
 Dialect: fields may be double-quoted, a doubled quote stands for one quote,
 an unquoted empty field is null and a quoted empty field is the empty string.
+A quote anywhere else makes a file invalid: what follows it can't be told apart.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One record: quoted sections (which may hold line feeds) or any other
-# character except a line feed; possessive quantifiers keep matching linear.
-RECORD_PATTERN = r'((?:"(?:[^"]|"")*+"|[^"\n])*+)(?:\n|$)'
-QUOTED_SECTION = r'"(?:[^"]|"")*+"'
+from wardline.session import shared_dir
+
+# A field in quotes, which may hold separators and line feeds; possessive quantifiers keep matching linear.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 # Null marker handed to the CSV parser: a NUL, which never occurs in text.
 NULL_MARKER = "\u0000"
 
@@ -74,18 +76,26 @@ def _parse_options(sep: str) -> dict:
 
 
 def _field_count(record: Column, sep: str) -> Column:
-    outside_quotes = F.regexp_replace(record, QUOTED_SECTION, "")
+    outside_quotes = F.regexp_replace(record, QUOTED_FIELD, "")
     return F.size(F.split(outside_quotes, "\\Q" + sep + "\\E", -1))
 
 
-def split_records(text: Column) -> Column:
-    """Records of a delimited text, quoted line breaks kept; carriage returns dropped at ends.
+def record_pattern(sep: str) -> str:
+    """One record with its line end, from where the one before ended; fields are in quotes throughout or not at all."""
+    field = rf'(?:{QUOTED_FIELD}|[^"\n\x{ord(sep):02x}]*+)'
+    return rf"\G{field}(?:\x{ord(sep):02x}{field})*+(?:\r?\n|\r?\z)"
+
+
+def split_records(text: Column, sep: str) -> Column:
+    """Records of a delimited text, quoted line breaks kept; line ends dropped.
 
     Blank lines are records; what follows the final line feed is one only if it isn't empty.
+    Null if the records don't make up the whole text, as with a stray or unclosed quote.
     """
-    raw = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
+    raw = F.regexp_extract_all(text, F.lit(record_pattern(sep)), 0)
+    whole = F.aggregate(raw, F.lit(0), lambda n, r: n + F.length(r)) == F.length(text)
     raw = F.when(F.element_at(raw, -1) == F.lit(""), F.slice(raw, F.lit(1), F.size(raw) - 1)).otherwise(raw)
-    return F.transform(raw, lambda r: F.regexp_replace(r, "\r$", ""))
+    return F.when(whole, F.transform(raw, lambda r: F.regexp_replace(r, r"\r?\n?\z", "")))
 
 
 def _struct_schema(n: int) -> str:
@@ -95,14 +105,15 @@ def _struct_schema(n: int) -> str:
 def parse_typed(files: DataFrame, fields: list[Field], sep: str) -> tuple[DataFrame, DataFrame]:
     """Parse delimited files (``source_path``, ``text``) into typed rows, all or nothing per file.
 
-    A file is rejected when its text cannot be decoded, its header differs
-    from the declared names, a record has the wrong number of fields, or any
-    value fails its declared type.  Returns ``(rows, rejected)`` where rows
+    A file is rejected when its text cannot be decoded or split into records,
+    its header differs from the declared names, a record has the wrong number of
+    fields, or any value fails its declared type.  Returns ``(rows, rejected)`` where rows
     have ``source_path`` and the declared columns and ``rejected`` lists the
     paths of rejected files.  Validation is a ``forall`` over the file's
-    records inside its row; accepted files are then exploded and parsed
-    again, which measured faster than carrying an array of parsed records.
+    records inside its row.  The checked files are stored in the shared folder,
+    so that both results read them without decoding and checking again.
     """
+    shared_dir(files.sparkSession)
     n = len(fields)
     schema = _struct_schema(n)
     opts = _parse_options(sep)
@@ -115,7 +126,7 @@ def parse_typed(files: DataFrame, fields: list[Field], sep: str) -> tuple[DataFr
             ok = ok & f.accepts(parsed[f"c{i}"])
         return ok
 
-    records = split_records(F.col("text"))
+    records = split_records(F.col("text"), sep)
     staged = files.select(
         "source_path",
         records.alias("records"),
@@ -130,6 +141,7 @@ def parse_typed(files: DataFrame, fields: list[Field], sep: str) -> tuple[DataFr
             & F.forall(F.slice("records", 2, 1 << 30), record_ok)
         ).alias("accepted"),
     ).withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
+    checked = checked.withColumn("records", F.when(F.col("accepted"), F.col("records"))).checkpoint()
 
     rejected = checked.where(~F.col("accepted")).select("source_path")
     data = checked.where(F.col("accepted")).select(
@@ -149,7 +161,7 @@ def parse_strings(files: DataFrame, names: list[str], sep: str) -> DataFrame:
     schema = _struct_schema(n)
     opts = _parse_options(sep)
     data = files.select(
-        "source_path", F.posexplode(split_records(F.col("text"))).alias("pos", "record")
+        "source_path", F.posexplode(split_records(F.col("text"), sep)).alias("pos", "record")
     ).where((F.col("pos") > 0) & (F.col("record") != F.lit("")))
     parsed = data.select("source_path", F.from_csv("record", schema, opts).alias("r"))
     return parsed.select("source_path", *[F.col("r")[f"c{i}"].alias(name) for i, name in enumerate(names)])
@@ -167,10 +179,14 @@ def header_names(files: DataFrame, sep: str) -> list[str]:
 
 
 def split_by_layout(files: DataFrame, names: list[str], sep: str) -> tuple[DataFrame, DataFrame]:
-    """Files whose header is ``names`` and whose records all have as many fields, and the paths of the others."""
-    records = split_records(F.col("text"))
+    """Files whose header is ``names`` and whose records all have as many fields, and the paths of the others.
+
+    The checked files are stored in the shared folder, since loading reads them several times.
+    """
+    shared_dir(files.sparkSession)
+    records = split_records(F.col("text"), sep)
     fits = (_header_line() == F.lit(sep.join(names))) & F.forall(records, lambda r: _field_count(r, sep) == F.lit(len(names)))
-    checked = files.withColumn("_fits", F.coalesce(fits, F.lit(False)))
+    checked = files.withColumn("_fits", F.coalesce(fits, F.lit(False))).checkpoint()
     return checked.where("_fits").drop("_fits"), checked.where("NOT _fits").select("source_path")
 
 

@@ -25,14 +25,10 @@ BATCH_COLUMN = "load_batch"
 
 def load_cases_batch(batch: DataFrame, batch_id: int, table: str, rejected_table: str) -> None:
     """Parse one batch of delivered case files; store rows and rejected paths under the batch id."""
-    files = with_text(batch.where(F.col("kind") == F.lit("cases_csv"))).persist()
-    try:
-        rows, rejected = parse_typed(files, CASES_FIELDS, ",")
-        tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
-        write_batch(rows.select("*", tag), table, BATCH_COLUMN)
-        write_batch(rejected.select("*", tag), rejected_table, BATCH_COLUMN)
-    finally:
-        files.unpersist()
+    rows, rejected = parse_typed(with_text(batch.where(F.col("kind") == F.lit("cases_csv"))), CASES_FIELDS, ",")
+    tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
+    write_batch(rows.select("*", tag), table, BATCH_COLUMN)
+    write_batch(rejected.select("*", tag), rejected_table, BATCH_COLUMN)
 
 
 def stream_case_files(
