@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from wardline.plans.survey import STRAY_ZERO, clean_survey
 from wardline.sources.xpt import ibm_to_ieee
@@ -49,8 +50,8 @@ def _ibm_bytes(values):
     return b"".join(out)
 
 
-def _transport_file(columns, rows):
-    # A minimal transport file built for the test; long names go to the labels.
+def _transport_file(columns, rows, text=()):
+    # A minimal transport file built for the test; long names go to the labels.  Text columns are 8 bytes wide, too.
     def rec(text):
         return text.ljust(80).encode("ascii")
 
@@ -65,11 +66,11 @@ def _transport_file(columns, rows):
     names = b""
     for i, name in enumerate(columns):
         names += (
-            (1).to_bytes(2, "big") + bytes(2) + (8).to_bytes(2, "big") + (i + 1).to_bytes(2, "big")
+            (2 if name in text else 1).to_bytes(2, "big") + bytes(2) + (8).to_bytes(2, "big") + (i + 1).to_bytes(2, "big")
             + f"V{i}".ljust(8).encode() + name.ljust(40).encode() + bytes(28) + (8 * i).to_bytes(4, "big") + bytes(52)
         )
     names += b" " * (-len(names) % 80)
-    body = b"".join(_ibm_bytes(r) for r in rows)
+    body = b"".join(_ibm_bytes([v]) if isinstance(v, float) else v.encode("latin-1").ljust(8) for r in rows for v in r)
     body += b" " * (-len(body) % 80)
     return head + names + rec("HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000") + body
 
@@ -93,3 +94,26 @@ def test_transport_files_split_into_ranges_round_trip(spark, tmp_path):
         (tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows_a + rows_b), key=repr
     )
     assert got == want
+
+
+def test_planning_reads_one_header(spark, tmp_path, monkeypatch):
+    from wardline.sources import xpt
+
+    for name in "abcd":
+        (tmp_path / f"{name}.xpt").write_bytes(_transport_file(["resp_id"], [(float(k),) for k in range(50)]))
+    opened, header = [], xpt._header
+    monkeypatch.setattr(xpt, "_header", lambda path: opened.append(path) or header(path))
+    reader = xpt.TransportFileSource({"path": str(tmp_path), "rows_per_split": "20"}).reader(None)
+    assert len(reader.partitions()) >= 12 and len(opened) == 1
+
+
+def test_text_columns_and_other_layouts(spark, tmp_path):
+    from wardline.sources.xpt import read_xpt
+
+    rows = [("Zo\u00eb", 1.0), ("", 2.0), (" a b ", 3.0), ("12345678", 4.0)]
+    (tmp_path / "a.xpt").write_bytes(_transport_file(["name", "x"], rows, text=("name",)))
+    got = read_xpt(spark, str(tmp_path), use_labels=True).orderBy("x").collect()
+    assert [r.name for r in got] == ["Zo\u00eb", "", " a b", "12345678"]
+    (tmp_path / "b.xpt").write_bytes(_transport_file(["name", "x", "y"], [("a", 1.0, 2.0)], text=("name",)))
+    with pytest.raises(Exception, match="differ from those"):
+        read_xpt(spark, str(tmp_path), use_labels=True).collect()

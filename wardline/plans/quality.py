@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -34,36 +34,33 @@ def _type_name(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
-def _values(df: DataFrame) -> DataFrame:
-    """Every value as (column position, value as text): one row per cell.
-
-    Text equality matches value equality for the column types profiled here,
-    so distinct counts over the text are those of the values.
-    """
-    cells = F.array(
-        *[F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")) for i, c in enumerate(df.columns)]
-    )
-    return df.select(F.explode(cells).alias("e")).select("e.k", "e.v")
+def _digest(df: DataFrame, column: str, seed: int) -> Column:
+    """64 bits that are equal for equal values; null for null.  Zero equals minus zero."""
+    value = F.col(column)
+    if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
+        value = value + F.lit(0.0)
+    return F.when(value.isNotNull(), F.xxhash64(F.lit(seed), value))
 
 
-def _exact_distinct(df: DataFrame, positions: Sequence[int] | None = None) -> dict[int, int]:
-    """Exact distinct non-null counts per column position, from (column, value) pairs.
+def _exact_distinct(df: DataFrame) -> dict[int, int]:
+    """Distinct non-null values per column position.
 
-    Pairs are de-duplicated map-side first, so only distinct values of each
-    column are shuffled.
+    Values are compared by digests of 128 bits, so long texts are never
+    shuffled, and repeats are dropped map-side.
     """
-    vals = _values(df).where(F.col("v").isNotNull())
-    if positions is not None:
-        vals = vals.where(F.col("k").isin(list(positions)))
-    rows = vals.distinct().groupBy("k").count().collect()
-    return {r["k"]: r["count"] for r in rows}
+    cells = [
+        F.struct(F.lit(i).alias("k"), _digest(df, c, 1).alias("a"), _digest(df, c, 2).alias("b"))
+        for i, c in enumerate(df.columns)
+    ]
+    values = df.select(F.explode(F.array(*cells)).alias("e")).select("e.*").where(F.col("a").isNotNull())
+    return {r["k"]: r["count"] for r in values.distinct().groupBy("k").count().collect()}
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Exact row, null and distinct counts and min/max (as text) of every column.
 
     One typed aggregation gives counts, minima and maxima; distinct counts
-    come from the de-duplicated (column, value) pairs.
+    come from the de-duplicated digests of all values.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
@@ -96,42 +93,23 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-# Columns whose estimated distinct count falls below this are counted exactly.
-EXACT_BELOW = 1000
-
-
 # HyperLogLog sketch size for column profiles (2 ** 14 registers, about 0.8% error).
 PROFILE_LG_K = 14
 
 
 def approx_column_profile(df: DataFrame, table_name: str, lg_k: int = PROFILE_LG_K) -> DataFrame:
-    """Estimated distinct counts (HyperLogLog sketches) and exact null fractions of every column.
+    """Estimated distinct counts and exact null fractions of every column, in one pass over the table.
 
-    The table is unpivoted to (column, value) pairs and one sketch object is
-    kept per column; sketches merge map-side, so the shuffle is tiny.
-    Columns estimated under ``EXACT_BELOW`` distinct values get an exact count
-    in a second, cheap pass (few values aggregate to almost nothing map-side),
-    so small cardinalities are exact and large ones within a few percent.
+    Every column has one HyperLogLog sketch.  Sketches merge map-side, so a task
+    sends a few kilobytes per column.  While a sketch holds few values it lists
+    them, so small counts are exact; larger ones are within a few percent.
     """
-    est = {
-        r["k"]: r
-        for r in _values(df)
-        .groupBy("k")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("v").alias("present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_k)).alias("approx"),
-        )
-        .collect()
-    }
-    small = [i for i in range(len(df.columns)) if i not in est or est[i]["approx"] < EXACT_BELOW]
-    exact = _exact_distinct(df, small) if small else {}
-    data = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
-        r = est.get(i)
-        rows = r["rows"] if r else 0
-        approx = exact.get(i, 0) if i in small else r["approx"]
-        data.append((table_name, c, int(approx), float(rows - r["present"]) / rows if rows else 0.0))
+        aggs += [F.count(F.col(c)).alias(f"n{i}"), F.hll_sketch_estimate(F.hll_sketch_agg(_digest(df, c, 1), lg_k)).alias(f"d{i}")]
+    stats = df.agg(*aggs).collect()[0]
+    rows = stats["__rows"]
+    data = [(table_name, c, stats[f"d{i}"] or 0, (rows - stats[f"n{i}"]) / rows if rows else 0.0) for i, c in enumerate(df.columns)]
     return df.sparkSession.createDataFrame(
         data, "table_name string, column_name string, approx_distinct bigint, null_fraction double"
     )

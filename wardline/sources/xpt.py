@@ -4,18 +4,18 @@ Transport files have 80-byte header records, one 140-byte descriptor per
 variable, then fixed-width observations padded with blanks to a multiple of
 80 bytes.  Because observations have a fixed width, a file can be cut into
 ranges of observations that are read independently.  The ``sas_transport``
-data source does exactly that: planning lists the files and reads only their
-headers; each task reads one byte range, converts IBM hexadecimal floating
-point to IEEE doubles in bulk with numpy and returns Arrow batches (which
-keep NaN as NaN).  Numeric missing values ('.', '_' and 'A'-'Z' followed by
-zeros) become NaN.  Only the first member of a file is read.  Files are
-opened through ``pyarrow.fs``, so local and cluster file systems work alike.
+data source does exactly that: planning lists the files with their sizes and
+reads one header; each task reads its own file's header and one range of
+observations, converts IBM hexadecimal floating point to IEEE doubles in bulk
+with numpy and returns Arrow batches (which keep NaN as NaN).  Numeric missing
+values ('.', '_' and 'A'-'Z' followed by zeros) become NaN.  Files with several
+members are refused.  Files are opened through ``pyarrow.fs``, so local and
+cluster file systems work alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +26,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 RECORD = 80
-# Files whose headers are read at the same time while planning a scan.
-PLANNING_THREADS = 16
 NAMESTR_HEADER = b"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!"
 MEMBER_HEADER = b"HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!"
 OBS_HEADER = b"HEADER RECORD*******OBS     HEADER RECORD!!!!!!!"
@@ -92,15 +90,15 @@ def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), path
 
 
-def _list_files(path: str) -> list[str]:
+def _list_files(path: str) -> list[tuple[str, int]]:
+    """Path and size of every file under ``path``."""
     fs, root = _filesystem(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
-        return [path]
+        return [(path, info.size)]
     found = fs.get_file_info(pafs.FileSelector(root, recursive=True))
-    names = sorted(f.path for f in found if f.type == pafs.FileType.File and not f.base_name.startswith((".", "_")))
     prefix = path[: len(path) - len(root)] if "://" in path else ""
-    return [prefix + n for n in names]
+    return sorted((prefix + f.path, f.size) for f in found if f.type == pafs.FileType.File and not f.base_name.startswith((".", "_")))
 
 
 # What every member of a transport file begins with.
@@ -152,13 +150,19 @@ def _column_names(variables: list[dict], use_labels: bool) -> list[str]:
     return [(v["label"] or v["name"]) if use_labels else v["name"] for v in variables]
 
 
+def _decoded(cell: np.ndarray) -> pa.Array:
+    """A column of fixed-width Latin-1 text, blanks at the end dropped: each byte is one code point."""
+    texts = cell.astype(np.uint32).view(f"<U{cell.shape[1]}").ravel()
+    return pa.array(np.strings.rstrip(texts), pa.string())
+
+
 @dataclass
 class TransportSlice(InputPartition):
-    """One range of observations of one file."""
+    """One of ``parts`` equal ranges of a file's observations."""
 
     path: str
-    start: int
-    rows: int
+    part: int
+    parts: int
 
 
 class TransportReader(DataSourceReader):
@@ -168,41 +172,30 @@ class TransportReader(DataSourceReader):
         self.schema = schema
 
     def partitions(self) -> list[TransportSlice]:
-        def plan(path: str) -> tuple[str, int, int, int]:
-            variables, start, size = _header(path)
-            width = sum(v["length"] for v in variables)
-            return path, start, width, _observations(path, start, size, width)
-
-        # Planning reads only each file's header and last bytes; many files are
-        # read side by side, since these small reads wait on storage.
-        with ThreadPoolExecutor(max_workers=PLANNING_THREADS) as pool:
-            planned = list(pool.map(plan, _list_files(self.path)))
-        slices = []
-        for path, start, width, total in planned:
-            for first in range(0, total, self.rows_per_split):
-                rows = min(self.rows_per_split, total - first)
-                slices.append(TransportSlice(path, start + first * width, rows))
-        return slices or [TransportSlice(self.path, 0, 0)]
+        files = _list_files(self.path)
+        # The first file's row width tells how many ranges each file's size is worth.
+        width = sum(v["length"] for v in _header(files[0][0])[0])
+        parts = {path: max(1, -(-size // (width * self.rows_per_split))) for path, size in files}
+        return [TransportSlice(path, k, n) for path, n in parts.items() for k in range(n)]
 
     def read(self, part: TransportSlice) -> Iterator[pa.RecordBatch]:
-        if part.rows == 0:
-            return
-        variables, _, _ = _header(part.path)
+        variables, start, size = _header(part.path)
+        fields = {tuple(_column_names(variables, use_labels)) for use_labels in (False, True)}
+        if tuple(self.schema.fieldNames()[1:]) not in fields:
+            raise ValueError(f"{part.path}: its variables differ from those of the other files")
         width = sum(v["length"] for v in variables)
+        total = _observations(part.path, start, size, width)
+        first, end = (k * total // part.parts for k in (part.part, part.part + 1))
         fs, p = _filesystem(part.path)
         with fs.open_input_file(p) as f:
-            data = f.read_at(part.rows * width + RECORD, part.start)
+            data = f.read_at((end - first) * width + RECORD, start + first * width)
         if MEMBER in data:
             raise ValueError(f"{part.path}: transport files with several members are not supported")
-        data = data[: part.rows * width]
-        rows = np.frombuffer(data, dtype=np.uint8).reshape(part.rows, width)
-        arrays = [pa.array([part.path] * len(rows), pa.string())]
+        rows = np.frombuffer(data[: (end - first) * width], dtype=np.uint8).reshape(end - first, width)
+        arrays = [pa.repeat(pa.scalar(part.path), len(rows))]
         for v in variables:
             cell = np.ascontiguousarray(rows[:, v["offset"] : v["offset"] + v["length"]])
-            if v["numeric"]:
-                arrays.append(pa.array(ibm_to_ieee(cell), pa.float64()))
-            else:
-                arrays.append(pa.array([bytes(c).decode("latin-1").rstrip() for c in cell], pa.string()))
+            arrays.append(pa.array(ibm_to_ieee(cell), pa.float64()) if v["numeric"] else _decoded(cell))
         yield pa.RecordBatch.from_arrays(arrays, names=self.schema.fieldNames())
 
 
@@ -217,7 +210,7 @@ class TransportFileSource(DataSource):
         files = _list_files(self.options["path"])
         if not files:
             raise ValueError(f"no transport files under {self.options['path']}")
-        variables, _, _ = _header(files[0])
+        variables, _, _ = _header(files[0][0])
         use_labels = str(self.options.get("use_labels", "false")).lower() == "true"
         names = _column_names(variables, use_labels)
         return StructType(
