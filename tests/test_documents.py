@@ -1,6 +1,11 @@
+import json
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from wardline.plans.documents import documents, identifiers, promote_identifier
+from wardline.plans.documents import compact_documents, documents, identifiers, promote_identifier
+from wardline.sinks.documents import write_named_documents
 
 # Documents below are made up for the test.
 DOCS = [
@@ -116,3 +121,23 @@ def test_line_documents_and_identifiers_match_python(spark, small_dir):
     first = {w[0]: (w[2], w[3]) for w in want if w[1] == 0}
     for fid in range(1, len(docs) + 1):
         assert promoted[fid] == first.get(fid, (None, None))
+
+
+def test_each_document_is_a_file_under_its_own_name(spark, ws):
+    # Made-up documents; names with blanks, signs and other alphabets are kept.
+    texts = {"fhir/a b+c%20.json": '{\n "id": "x\\ty"\n}', "fhir/x/ф.json": '["é\\n"]', "top.json": "1", "bad.json": "{"}
+    folder = ws.folder("compact")
+    docs = documents(spark.createDataFrame(list(texts.items()), "source_path string, text string"))
+    back = compact_documents(docs, folder, ws.table("rejected"))
+    found = {os.path.relpath(os.path.join(at, name), folder) for at, _, names in os.walk(folder) for name in names if name[0] not in "._"}
+    assert found == set(texts) - {"bad.json"} and os.path.exists(f"{folder}/_SUCCESS")
+    assert {r.source_path: json.loads(r.line) for r in back.collect()} == {k: json.loads(texts[k]) for k in found}
+    assert open(f"{folder}/fhir/x/ф.json", encoding="utf-8").read().count("\n") == 1
+    assert [r.source_path for r in spark.table(ws.table("rejected")).collect()] == ["bad.json"]
+
+
+@pytest.mark.parametrize("path", ["../up.json", "/root.json", "a//b", ""])
+def test_documents_stay_inside_their_folder(spark, ws, path):
+    rows = spark.createDataFrame([(path, "1")], "source_path string, line string")
+    with pytest.raises(Exception, match="not a relative file path"):
+        write_named_documents(rows, ws.folder("outside"))

@@ -26,6 +26,7 @@ CASES = [
     (quality.foreign_key_check, quality.ORPHAN_REFERENCES_SQL),
     (migration.migrate_table_job, migration.KEY_CLEAN_PATIENTS_SQL),
     (migration.create_then_populate_job, migration.DISTINCT_PATIENT_IDS_SQL),
+    (migration.clone_keyed_tables, migration.CLONED_TABLES_SQL),
     (migration.insert_select, migration.ENCOUNTERS_SINCE_2010_SQL),
     (current.encounter_version_history, current.ENCOUNTER_VERSIONS_SQL),
     (stays.readmission_rates, stays.READMISSION_RATES_SQL),

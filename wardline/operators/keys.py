@@ -52,10 +52,15 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
 def require_key(df: DataFrame, key: str, table_name: str) -> None:
     """Raise :class:`KeyViolation` when ``key`` is null or repeated in ``df``."""
-    found = key_violations(df, key, table_name).limit(5).collect()
+    require_none(key_violations(df, key, table_name), f"{table_name}: key {key}")
+
+
+def require_none(violations: DataFrame, what: str) -> None:
+    """Raise :class:`KeyViolation` with a few examples when there are any ``violations``."""
+    found = violations.limit(5).collect()
     if found:
         sample = ", ".join(f"{r['key_value']} ({r['problem']}, {r['row_count']} rows)" for r in found)
-        raise KeyViolation(f"{table_name}: key {key} violated, e.g. {sample}")
+        raise KeyViolation(f"{what} violated, e.g. {sample}")
 
 
 def orphan_references(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardline.operators.sequence import sequential_ids
 from wardline.operators.skew import join_grouped
 from wardline.session import Workspace, configure
+from wardline.sinks.documents import write_named_documents
 from wardline.sinks.tables import replace_table, swap_in
 from wardline.sources.landing import landed_files, text_lines, with_text
 from wardline.sources.tables import read_table
@@ -63,17 +64,15 @@ def documents(files: DataFrame) -> DataFrame:
 
 
 def compact_documents(docs: DataFrame, folder: str, rejected_table: str) -> DataFrame:
-    """Write each valid document as one single-line JSON file named by its source path.
+    """Write each valid document as one single-line JSON file under its own path in ``folder``.
 
-    Files go to ``folder/source_path=<path>/``; ``folder`` must not exist
-    yet.  Invalid documents are listed in ``rejected_table``.  Returns
-    (source_path, line) read back from the written files.
+    ``folder`` must not exist yet.  Invalid documents are listed in
+    ``rejected_table``.  Returns (source_path, line) read back from the written
+    files.
     """
     replace_table(docs.where(~F.col("valid")).select("source_path"), rejected_table)
     lines = docs.where(F.col("valid")).select("source_path", F.to_json("document").alias("line"))
-    lines.write.mode("errorifexists").option("encoding", "UTF-8").partitionBy("source_path").text(folder)
-    back = docs.sparkSession.read.schema("line string, source_path string").text(folder)
-    return back.select("source_path", "line")
+    return write_named_documents(lines, folder)
 
 
 # --- one document per line -----------------------------------------------------

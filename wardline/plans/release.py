@@ -12,11 +12,10 @@ from wardline.operators.versions import latest_per_key
 from wardline.plans.current import current_encounters, current_patients
 from wardline.plans.subsets import SUBSET_FROM_YEAR
 from wardline.session import Workspace, configure
+from wardline.sinks.keyed import PRIMARY_KEY
 from wardline.sinks.tables import replace_table
 from wardline.sources.tables import read_table
 
-# Table property that declares a stored table's primary key.
-PRIMARY_KEY = "primary_key"
 KEYS = {"patients": "patient_id", "encounters": "encounter_id", "diseases": "disease_id", "medications": "medication_id"}
 REFERENCES = (
     ("encounters", "patient_id", "patients"),

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from wardline.sources.files import filesystem
+
 RECORD = 80
 NAMESTR_HEADER = b"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!"
 MEMBER_HEADER = b"HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!"
@@ -84,15 +86,9 @@ def ibm_to_ieee(raw: np.ndarray) -> np.ndarray:
     return values
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def _list_files(path: str) -> list[tuple[str, int]]:
     """Path and size of every file under ``path``."""
-    fs, root = _filesystem(path)
+    fs, root = filesystem(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
         return [(path, info.size)]
@@ -107,7 +103,7 @@ MEMBER = b"HEADER RECORD*******MEMB"
 
 def _header(path: str) -> tuple[list[dict], int, int]:
     """Variables, data offset and size of a file, reading only its leading bytes."""
-    fs, p = _filesystem(path)
+    fs, p = filesystem(path)
     size = fs.get_file_info(p).size
     want = 1 << 15
     with fs.open_input_file(p) as f:
@@ -132,7 +128,7 @@ def _observations(path: str, start: int, size: int, width: int) -> int:
     tail_rows = min(total, -(-RECORD // width) + 1)
     if tail_rows == 0:
         return 0
-    fs, p = _filesystem(path)
+    fs, p = filesystem(path)
     with fs.open_input_file(p) as f:
         tail = f.read_at(tail_rows * width, start + (total - tail_rows) * width)
     rows = np.frombuffer(tail, dtype=np.uint8).reshape(tail_rows, width)
@@ -175,7 +171,7 @@ class TransportReader(DataSourceReader):
         files = _list_files(self.path)
         # The first file's row width tells how many ranges each file's size is worth.
         width = sum(v["length"] for v in _header(files[0][0])[0])
-        parts = {path: max(1, -(-size // (width * self.rows_per_split))) for path, size in files}
+        parts = {path: -(-size // (max(1, width) * self.rows_per_split)) for path, size in files}
         return [TransportSlice(path, k, n) for path, n in parts.items() for k in range(n)]
 
     def read(self, part: TransportSlice) -> Iterator[pa.RecordBatch]:
@@ -186,7 +182,7 @@ class TransportReader(DataSourceReader):
         width = sum(v["length"] for v in variables)
         total = _observations(part.path, start, size, width)
         first, end = (k * total // part.parts for k in (part.part, part.part + 1))
-        fs, p = _filesystem(part.path)
+        fs, p = filesystem(part.path)
         with fs.open_input_file(p) as f:
             data = f.read_at((end - first) * width + RECORD, start + first * width)
         if MEMBER in data:
