@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from wardline.llm.personal_data import BASE_KINDS, find_personal_data, redact
 from wardline.llm.quality_rules import quality_verdicts
-from wardline.llm.url_filter import bloom_filter, judge_urls, maybe_listed
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Numbers and addresses below are made up for the tests; the card number is a public test number.
@@ -43,6 +42,9 @@ def test_spans_match_plain_search(spark):
     assert clean[2] is None and clean[3] == "" and clean[8] == TEXTS[8]
     assert clean[11] == "x <iban> y <card>" and clean[14] == "\U0001f600 <email> \U0001f600 <ip>"
     assert find_personal_data(rows.limit(0)).collect() == []
+    named = rows.withColumn("spans", F.lit("clash"))
+    assert redact(find_personal_data(named)).count() == len(TEXTS)
+    assert redact(find_personal_data(named, spans="found"), spans="found").where("spans = 'clash'").count() == len(TEXTS)
 
 
 def test_quality_measures_match_plain_counts(spark):
@@ -65,24 +67,3 @@ def test_quality_rules_reject_symbols_and_keep_prose(spark):
     noise = [(100 + k, " ".join(f"{word()}*** &&&{word()}" for _ in range(80)), "en") for k in range(3)]
     kept = {x.doc_id: x.kept for x in quality_verdicts(spark.createDataFrame(prose + noise, "doc_id long, text string, lang string")).collect()}
     assert all(kept[k] for k, *_ in prose) and not any(kept[k] for k, *_ in noise)
-
-
-def test_longest_listed_entry_judges_a_url(spark):
-    entries = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.org", "/fr/x", "block"), (None, "/", "block")]
-    urls = ["http://WWW.Example.net/en/1?x", "https://example.net", "http://x.net/#a", "http://notnet/", "http://a.org/fr/xy", "http://b.a.org/fr/", "no scheme", "", None, "http://net/a", "x://u?://v.net/"]
-    want = ["example.net/en/", None, "net/", None, "a.org/fr/x", "org/fr/", None, None, None, "net/", None]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("rule", F.lit("clash"))
-    listed = spark.createDataFrame(entries, "host string, path string, verdict string")
-    found = {x.page_id: x for x in judge_urls(pages, listed).collect()}
-    assert [found[k].rule for k in range(len(urls))] == want
-    assert found[0].host == "www.example.net" and found[0].path == "/en/1" and found[4].verdict == "block"
-    assert {x.verdict for x in judge_urls(pages, listed.limit(0)).collect()} == {"allow"}
-
-
-def test_bloom_filter_misses_no_key(spark):
-    keys = spark.range(5000).select(F.xxhash64("id").alias("key"))
-    others = spark.range(5000, 25000).select(F.xxhash64("id").alias("key"))
-    table = bloom_filter(keys)
-    assert maybe_listed(keys, table).count() == 5000
-    assert maybe_listed(others, table).count() < 1000
-    assert maybe_listed(keys, bloom_filter(keys, max_bytes=64)).count() == 5000

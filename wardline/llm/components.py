@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import join_grouped
 from wardline.session import shared_dir
 
 
@@ -12,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Return (id, component) for every id in `links` (a long, b long); component is the smallest id reachable.
 
     Alternates two steps that re-hang every node below the smallest neighbour it knows,
-    until nothing moves: O(log n) rounds, each a grouped minimum and an equi-join, with
-    lineage cut in the shared checkpoint folder.  Self-links and repeated links change
+    until nothing moves: O(log n) rounds, each a grouped minimum and a join that can split
+    a node with very many neighbours, with lineage cut in the shared checkpoint folder.  Self-links and repeated links change
     nothing beyond listing their ids; null ends are ignored.
     """
     shared_dir(links.sparkSession)
@@ -24,11 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Every larger neighbour of a node hangs below the node's smallest neighbour.
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = join_grouped(both, least, ["a"]).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.union(edges.where("a = b")).distinct()
         # Every smaller neighbour of a node, and the node itself, hang below the smallest.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = join_grouped(large, least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = small.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -26,8 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.bloom import in_filter
 from wardline.llm.components import connected_components
 from wardline.llm.words import mix, shingle_hashes, text_slices, word_hashes, word_spans
+from wardline.operators.skew import join_grouped
 from wardline.session import shared_dir
 
 BAND_ROWS = 6
@@ -164,18 +166,6 @@ def _linker(percent: int, hashes: int):
     return link
 
 
-def _join_shared(rows: DataFrame, groups: DataFrame, columns: list[str]) -> DataFrame:
-    """Join rows to `groups`, which has one row for each value of `columns` and was grouped by them.
-
-    A join on the columns themselves would reuse the grouping's shuffle, and adaptive
-    execution could then not split a value that a large share of all rows have.  As one
-    key of their own, both sides are dealt anew and it can.
-    """
-    key = F.struct(*columns).alias("shared")
-    others = [c for c in groups.columns if c not in columns]
-    return rows.select("*", key).join(groups.select(key, *others), "shared").drop("shared")
-
-
 def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by `percent` % of their union or more, directly or through others.
 
@@ -210,10 +200,13 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         .where("n > 1")
         .select("band", F.xxhash64("n", "x", "y").alias("group"), F.ceil(F.col("size") / GROUP_SHINGLES).cast("int").alias("parts"))
     )
-    members = _join_shared(in_band, groups, ["band"]).groupBy("id").agg(F.collect_set(F.struct("group", "parts")).alias("groups"))
-    members = members.join(leaders.select("id", "signature"), "id")
+    members = join_grouped(in_band, groups, ["band"]).groupBy("id").agg(F.collect_set(F.struct("group", "parts")).alias("groups"))
+    members = members.join(leaders.select("id", "signature"), "id").checkpoint()
+    # Texts without candidates stay where they are.
+    candidate = in_filter(members.select(F.xxhash64("id").alias("key")))(F.xxhash64("id"))
     rows = (
-        texts.join(members, "id")
+        texts.where(candidate)
+        .join(members, "id")
         .mapInArrow(_with_sets(words), "id long, signature binary, groups array<struct<group:long,parts:int>>, shingles binary")
         .select("id", "signature", "shingles", F.col("groups.group").alias("groups"), F.explode("groups").alias("g"))
         .select("id", "signature", "shingles", "groups", "g.*", F.expr("int(pmod(xxhash64(id, 2), g.parts))").alias("part"))
@@ -221,7 +214,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         .select("id", "signature", "shingles", "groups", "group", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     )
     links = rows.groupBy("group", "i", "j").applyInArrow(_linker(percent, hashes), "a long, b long")
-    same = _join_shared(some, classes, ["n_shingles", "set_a", "set_b"]).select("id", "class")
+    same = join_grouped(some, classes, ["n_shingles", "set_a", "set_b"]).select("id", "class")
     components = connected_components(links)
     labelled = same.join(components.withColumnRenamed("id", "class"), "class", "left")
     labelled = labelled.groupBy("id").agg(F.min(F.coalesce("component", "class")).alias("component_id"))

@@ -61,8 +61,8 @@ def _spans(kind: Kind) -> Column:
     return F.expr(f"CASE WHEN size(_found) > 0 THEN {scored} ELSE cast(array() AS array<struct<kind:string,start:int,end:int,score:double>>) END")
 
 
-def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Append `spans`: array of (kind, start, end, score), by kind as in KINDS and then start.
+def find_personal_data(documents: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
+    """Append column `spans`, in place of one of that name: array of (kind, start, end, score), by kind as in KINDS and then start.
 
     start and end count code points from 0, end exclusive.  Spans of one kind don't
     overlap; spans of different kinds may.  A null text has none.
@@ -70,10 +70,10 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     rows = documents.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     for kind in KINDS:
         rows = rows.withColumn("_found", F.expr(f"regexp_extract_all(_text, r'{kind.pattern}', 0)")).withColumn(f"_{kind.name}", _spans(kind))
-    return rows.select(*documents.columns, F.concat(*(f"_{k.name}" for k in KINDS)).alias("spans"))
+    return rows.select(*(c for c in documents.columns if c != spans), F.concat(*(f"_{k.name}" for k in KINDS)).alias(spans))
 
 
-def redact(documents: DataFrame, text: str = "text") -> DataFrame:
+def redact(documents: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
     """Replace every span of personal data in `text` by its kind in angle brackets; `spans` is dropped.
 
     Overlapping spans are replaced together, under the kind of the first.
@@ -81,9 +81,9 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     step = f"""CASE WHEN s.start >= a.at
         THEN struct(concat(a.out, substr({text}, a.at + 1, s.start - a.at), '<', s.kind, '>') AS out, s.end AS at)
         ELSE struct(a.out AS out, greatest(a.at, s.end) AS at) END"""
-    ordered = "array_sort(transform(spans, s -> struct(s.start AS start, -s.end AS last, s.end AS end, s.kind AS kind)))"
+    ordered = f"array_sort(transform({spans}, s -> struct(s.start AS start, -s.end AS last, s.end AS end, s.kind AS kind)))"
     clean = f"aggregate({ordered}, struct('' AS out, 0 AS at), (a, s) -> {step}, a -> concat(a.out, substr({text}, a.at + 1)))"
-    return documents.withColumn(text, F.expr(f"CASE WHEN size(spans) > 0 THEN {clean} ELSE {text} END")).drop("spans")
+    return documents.withColumn(text, F.expr(f"CASE WHEN size({spans}) > 0 THEN {clean} ELSE {text} END")).drop(spans)
 
 
 def _listed(kinds: str) -> str:

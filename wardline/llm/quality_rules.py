@@ -33,15 +33,15 @@ MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.2, 0.75
 
 
 def _repeated_words() -> Column:
-    """Words inside three-word windows that occur twice or more, from the windows' hashes in `windows`."""
+    """Words inside three-word windows that occur twice or more, from the windows' hashes in `_windows`."""
     same_as_neighbour = "(k > 0 AND s[k - 1].h = x.h) OR (k < size(s) - 1 AND s[k + 1].h = x.h)"
     places = f"""transform(
-        array(array_sort(transform(windows, (h, i) -> struct(h AS h, i AS i)))),
+        array(array_sort(transform(_windows, (h, i) -> struct(h AS h, i AS i)))),
         s -> array_sort(transform(filter(s, (x, k) -> {same_as_neighbour}), x -> x.i))
     )[0]"""
     # Each window adds the words that the one before doesn't cover.
     covered = f"aggregate({places}, struct(0L AS n, -3 AS last), (a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last), a -> a.n)"
-    return F.expr(f"CASE WHEN size(array_distinct(windows)) < size(windows) THEN {covered} ELSE 0L END")
+    return F.expr(f"CASE WHEN size(array_distinct(_windows)) < size(_windows) THEN {covered} ELSE 0L END")
 
 
 def _shares(counts: str) -> Column:
@@ -60,7 +60,7 @@ def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     rows = documents.withColumn("_text", whole).withColumn("_words", F.expr(rf"regexp_extract_all(_text, r'[^{BLANK}]+', 0)"))
     windows = "CASE WHEN size(_words) < 3 THEN array() ELSE transform(sequence(0, size(_words) - 3), i -> xxhash64(_words[i], _words[i + 1], _words[i + 2])) END"
     lines = rf"filter(split(_text, '\n'), x -> x RLIKE r'[^{BLANK}]')"
-    rows = rows.withColumn("windows", F.expr(windows)).withColumn("_lines", F.expr(lines))
+    rows = rows.withColumn("_windows", F.expr(windows)).withColumn("_lines", F.expr(lines))
     classes = [F.length(F.regexp_replace("_text", f"[^{c}]+", "")) for c in CHARACTER_CLASSES]
     common = ", ".join(f"'{w}'" for w in COMMON_WORDS)
     found = F.expr(f"array_join(filter(_words, w -> w IN ({common})), '  ')")

@@ -1,24 +1,35 @@
-"""Judge URLs by a list of hosts and paths, with a blocked Bloom filter before the exact join.
+"""Judge URLs by a few rules and a long list of unwanted pages.
 
-A listed entry covers its host, all subdomains, and the paths that start with its own.  So
-a URL is looked up under every parent of its host and every listed length of path.  Nearly
-all of these keys are listed nowhere; the Bloom filter drops them in the scan, and an exact
-hash join removes what it lets through by chance.
-
-Each key sets one bit in each of the eight words of a single block, so a lookup touches one
-cache line.  The filter never outgrows `max_bytes`: a list too long for it only lets more
-keys through to the join.
+Rules cover a host with its subdomains and all paths that start with theirs; the longest
+that fits decides.  Where none does, the list decides: it blocks exactly its own pages,
+however their address is written.  Nearly all pages are on no list, so a blocked Bloom
+filter of the listed addresses passes them on in the scan.  Only possible hits are joined
+with the list itself, which removes those that the filter let through by chance.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import re
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from wardline.llm.bloom import in_filter
+from wardline.operators.skew import join_grouped
+from wardline.session import shared_dir
 
-WORDS = 8
-BITS_PER_KEY = 12
+Rule = tuple[str, str, str]  # host, start of the path, block or allow
+
+# The pages job's own rules.
+PAGE_RULES: tuple[Rule, ...] = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def host_of(url: str) -> Column:
@@ -32,60 +43,71 @@ def path_of(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _bits(key: str) -> list[Column]:
-    """One bit of 32 for each word of a key's block."""
-    return [F.expr(f"shiftleft(1L, int(shiftright({key}, {5 * k}) & 31))") for k in range(WORDS)]
-
-
-def bloom_filter(keys: DataFrame, max_bytes: int = 64 << 20) -> np.ndarray:
-    """Filter over column `key` (long hashes): an array of (blocks, 8) 32-bit words."""
-    count = keys.count()
-    blocks = int(max(1, min(max_bytes // (4 * WORDS), count * BITS_PER_KEY // (32 * WORDS) + 1)))
-    block = F.expr(f"pmod(shiftright(key, 40), {blocks})").alias("block")
-    words = [F.bit_or(b).alias(f"w{k}") for k, b in enumerate(_bits("key"))]
-    table = np.zeros((blocks, WORDS), np.uint32)
-    rows = keys.groupBy(block).agg(*words).toPandas()
-    table[rows["block"].to_numpy(np.int64)] = rows.drop(columns="block").to_numpy(np.uint32)
-    return table
+def _escape(found: re.Match) -> str:
+    """An escaped letter, digit or one of -._~ as itself; other escapes in capitals."""
+    character = chr(int(found[1], 16))
+    return character if re.fullmatch(r"[A-Za-z0-9._~-]", character) else found[0].upper()
 
 
-def maybe_listed(keys: DataFrame, table: np.ndarray) -> DataFrame:
-    """Rows of `keys` whose `key` may be in the filter; those left out certainly aren't."""
-    shared = keys.sparkSession.sparkContext.broadcast(table)
-    shifts = 5 * np.arange(WORDS)
+def canonical_url(url: str | None) -> str | None:
+    """One spelling for all addresses of a page; null without a host.
 
-    @F.pandas_udf("boolean")
-    def hit(key: pd.Series) -> pd.Series:
-        key = key.to_numpy(np.int64)
-        block = shared.value[(key >> 40) % len(shared.value)]
-        return pd.Series(((block >> ((key[:, None] >> shifts) & 31).astype(np.uint32)) & 1).all(axis=1))
-
-    return keys.where(hit("key"))
-
-
-def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame:
-    """Append host, path, rule and verdict to `pages`.
-
-    `listed` holds (host, path, verdict).  The longest entry that covers a URL gives `rule`
-    (its host and path) and verdict; a URL that none covers is allowed, with a null rule.
-    Entries that repeat host and path count once, block before allow.  Null entries and
-    URLs without :// match nothing.  Columns of `pages` that bear the new names are replaced.
+    The scheme, user names, standard ports, a final dot of the host and the fragment are
+    left out, the host is in lower case, needless escapes are undone and . and .. in the
+    path are resolved.
+    """
+    _, found, rest = (url or "").partition("://")
+    host, tail = re.match(r"([^/?#]*)([^#]*)", rest).groups()
+    host = re.sub(r":(80|443)?$", "", host.rpartition("@")[2].lower()).rstrip(".")
+    if not found or not host:
+        return None
+    path, mark, query = re.sub("%([0-9A-Fa-f]{2})", _escape, tail).partition("?")
+    parts: list[str] = []
+    for part in path.split("/")[1:]:
+        if part == "..":
+            parts[-1:] = []
+        elif part != ".":
+            parts.append(part)
+    if path.endswith(("/.", "/..")):
+        parts.append("")
+    return f"{host}/{'/'.join(parts)}{mark}{query}"
+
+
+@F.pandas_udf(StringType())
+def _canonical(url: pd.Series) -> pd.Series:
+    return url.map(canonical_url, na_action=None)
+
+
+def _by_rule(rules: Sequence[Rule]) -> tuple[Column, Column]:
+    """The rule (host and path) that decides over columns host and path, and its verdict; null if none fits."""
+    names, verdicts = [F.lit(None).cast("string")], [F.lit(None).cast("string")]
+    # The longest first; of equals the longer host, then block.
+    for host, path, verdict in sorted(rules, key=lambda r: (-len(r[0] + r[1]), -len(r[0]), r[2] != "block")):
+        fits = ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(path)
+        names.append(F.when(fits, host + path))
+        verdicts.append(F.when(fits, verdict))
+    return F.coalesce(*names), F.coalesce(*verdicts)
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: DataFrame, url: str = "url") -> DataFrame:
+    """Append host, path, rule and verdict (block or allow) to `pages`.
+
+    `rule` is the host and path of the rule that decided; null if none fits, and then
+    column `url` of `unwanted` decides.  URLs that are null or without :// are allowed, with
+    empty host and path.  Listed URLs may repeat; null ones count for nothing.  Columns of
+    `pages` that bear the new names are replaced.  `pages` is read twice.
     """
-    entries = listed.where("host IS NOT NULL AND path IS NOT NULL").groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
-    entries = entries.withColumn("key", F.xxhash64("host", "path"))
-    lengths = sorted(r[0] for r in entries.select(F.length("path")).distinct().collect())
-    pages = pages.withColumns({"host": host_of(url), "path": path_of(url)}).drop("rule", "verdict")
-    if not lengths:
-        return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
-    places = pages.select("host", "path").where("host <> ''").distinct()
-    parents = "transform(sequence(1, size(split(host, '[.]'))), k -> array_join(slice(split(host, '[.]'), k, 999), '.'))"
-    sizes = ", ".join(map(str, lengths))
-    starts = f"transform(filter(array({sizes}), n -> n <= length(path)), n -> substr(path, 1, n))"
-    keys = places.withColumn("parent", F.explode(F.expr(parents))).withColumn("start", F.explode(F.expr(starts)))
-    keys = maybe_listed(keys.withColumn("key", F.xxhash64("parent", "start")), bloom_filter(entries.select("key")))
-    exact = entries.select(F.col("host").alias("parent"), F.col("path").alias("start"), "verdict")
-    best = F.max(F.struct(F.length(F.concat("parent", "start")), F.length("parent"), F.concat("parent", "start").alias("rule"), "verdict"))
-    found = keys.join(exact, ["parent", "start"]).groupBy("host", "path").agg(best.alias("best"))
-    judged = pages.join(found, ["host", "path"], "left")
-    judged = judged.withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit("allow"))})
-    return judged.select(*pages.columns, "rule", "verdict")
+    shared_dir(pages.sparkSession)
+    listed = unwanted.select(_canonical("url").alias("_page")).where("_page IS NOT NULL").distinct().checkpoint()
+    rows = pages.withColumns({"host": host_of(url), "path": path_of(url)})
+    rule, verdict = _by_rule(rules)
+    rows = rows.withColumns({"rule": rule, "verdict": verdict}).withColumn("_page", F.when(F.col("rule").isNull(), _canonical(url)))
+    hit = F.col("_page").isNotNull() & in_filter(listed.select(F.xxhash64("_page").alias("key")))(F.xxhash64("_page"))
+    found = join_grouped(rows.where(hit), listed.withColumn("_listed", F.lit("block")), ["_page"], "left")
+    judged = rows.where(~hit).withColumn("_listed", F.lit(None).cast("string")).unionByName(found)
+    return judged.withColumn("verdict", F.coalesce("verdict", "_listed", F.lit("allow"))).drop("_page", "_listed")
+
+
+def judge_pages(pages: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return judge_urls(pages.select("page_id", "url"), PAGE_RULES, unwanted).select("page_id", "host", "path", "rule", "verdict")
