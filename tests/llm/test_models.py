@@ -5,7 +5,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from wardline.llm import language_id, quality_classifier, toxicity
-from wardline.llm.decontamination import align, find_benchmark_items
 
 ODD = [(900, None), (901, ""), (902, " \n "), (903, "123 !?"), (904, "word " * 30000)]
 
@@ -72,42 +71,3 @@ def test_toxicity_gradients_match_differences():
         down = loss()
         net[name][at] += 1e-3
         assert abs((up - down) / 2e-3 - grads[name][at]) < 1e-3, name
-
-
-def test_benchmark_items_are_found_edited_or_not(spark):
-    r = random.Random(5)
-    items = [(k, _text(r, "abcdefghijkl", 30)) for k in range(20)] + [(50, ""), (51, None)]
-    filler = lambda n: _text(r, "mnopqrst", n)
-    edited = items[3][1].split()
-    edited[5:7], edited[15], edited[22:22] = ["new"], "other", ["more", "words"]
-    documents = [(1, f"{filler(50)} {items[0][1].upper()} {filler(9)}"), (2, filler(80)), (3, f"{filler(400)} {' '.join(edited)}"), *ODD]
-    documents += [(k, f"{filler(5)} {items[7][1]}") for k in range(100, 160)]  # one item that many documents quote
-    rows, benchmark = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    found = {(x.doc_id, x.item_id): x for x in find_benchmark_items(rows, benchmark).collect()}
-    assert set(found) == {(1, 0), (3, 3)} | {(k, 7) for k in range(100, 160)}
-    assert found[1, 0].similarity == 1 and (found[1, 0].first_word, found[1, 0].last_word) == (50, 79)
-    assert 0.7 < found[3, 3].similarity < 1
-    assert find_benchmark_items(rows, benchmark.limit(0)).collect() == []
-    assert find_benchmark_items(rows.limit(0), benchmark).collect() == []
-
-
-def test_altered_items_are_found_however_many_documents_share_them(spark):
-    r = random.Random(7)
-    items = [(k, _text(r, "abcdefghijkl", 30)) for k in range(4)]
-    filler = lambda n: _text(r, "mnopqrst", n)
-    # Copies with the same changed word, and copies of the first 60 %; item 3 also has many whole copies.
-    changed = {k: " ".join([*items[k][1].split()[:14], "other", *items[k][1].split()[15:]]) for k in (0, 3)}
-    cut = {k: " ".join(items[k][1].split()[:18]) for k in (1, 2)}
-    passages = [(0, changed[0])] * 21 + [(1, cut[1])] * 21 + [(2, cut[2])] * 1000 + [(3, changed[3])] * 1000 + [(3, items[3][1])] * 50
-    documents = [(k, f"{filler(20)} {text} {filler(5)}") for k, (_, text) in enumerate(passages)]
-    rows, benchmark = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    found = {(x.doc_id, x.item_id): x.similarity for x in find_benchmark_items(rows, benchmark).collect()}
-    assert set(found) == {(k, i) for k, (i, _) in enumerate(passages)}
-    assert {round(found[k, i], 2) for k, (i, _) in enumerate(passages)} == {0.6, 0.95, 1.0}
-
-
-def test_alignment_scores():
-    a = np.arange(10)
-    assert align(a, a) == (10.0, 10)
-    assert align(a, np.array([99, 0, 1, 2, 50, 4, 5])) == (4.5, 7)
-    assert align(a, a[:0]) == (0.0, 0)

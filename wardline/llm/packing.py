@@ -30,7 +30,7 @@ from wardline.llm.numbering import number_within
 from wardline.session import shared_dir
 
 # Words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 # Put between words that are encoded together; it always gives the same single id.
 MARK = "\x01"
 TEXTS_AT_ONCE = 100
