@@ -1,35 +1,32 @@
 """Quality rules: reject documents whose make-up is far from that of any language.
 
-For every document two histograms are taken: its characters by class, and its most common
-function words.  Each language's reference is the mean of these over all documents marked
-as that language.  A document is rejected if its Jensen-Shannon distance to the nearest
-reference is too large; texts below a minimum length are not judged on that histogram,
-since few characters or words say little.  Documents that are too short or repeat
+For every document two histograms are taken: its characters by class, and how often it has
+each of its language's most common words, or another one.  The common words and the
+references, which are mean histograms, come from the documents marked as that language.  A
+document is rejected if its Jensen-Shannon distance to its reference is too large; texts
+below a minimum length are not judged on that histogram, since few characters or words say
+little.  Where a language is unknown or too rare for a reference, characters are compared
+with the nearest one, and words are not judged.  Documents that are too short or repeat
 themselves are rejected before.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.skew import broadcast_if_small
 from wardline.session import shared_dir
 
 BLANK = r"\x20\x09-\x0D"
 # Character classes of the first histogram, besides blanks, non-ASCII bytes and the rest (mostly a-z).
 CHARACTER_CLASSES = ("A-Z", "0-9", r".,;:'\"()?-", "!", "|", "#*$%&<>")
 SYMBOLS = 4  # the classes from here on are symbols
-# Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "for",
-    "der", "die", "und", "den", "von", "zu",
-    "le", "et", "les", "des", "un", "du",
-    "de", "la", "que", "el", "los", "en",
-)
+# Words that a language's histogram tells apart, and documents that it needs for a reference.
+COMMON_WORDS, MIN_DOCUMENTS = 24, 20
 MIN_CHARACTERS, MIN_WORDS = 200, 100
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.2, 0.75
+MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.2, 0.4
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "common_words")
 
 
 def _repeated_words() -> Column:
@@ -50,11 +47,21 @@ def _shares(counts: str) -> Column:
     return F.expr(f"transform({total}, n -> CASE WHEN n > 0 THEN transform({counts}, x -> x / n) END)[0]")
 
 
-def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
+def common_words(documents: DataFrame) -> DataFrame:
+    """The most frequent words of each language in `documents` (text, lang), as (lang, listed)."""
+    words = documents.where("lang IS NOT NULL").select("lang", F.explode(F.expr(rf"regexp_extract_all(text, r'[^{BLANK}]+', 0)")).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    return top.groupBy("lang").agg(F.array_sort(F.collect_list("word")).alias("listed"))
+
+
+def quality_measures(documents: DataFrame, text: str = "text", listed: str = "listed") -> DataFrame:
     """Append the measures that the rules use to `documents`.
 
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (long), characters and
-    common_words (array<double>: shares, null if there are none).  A null text counts as empty.
+    common_words (array<double>: shares, null if there is nothing to count).  The latter
+    counts the words in the row's array `listed`, and last all others.  A null text counts
+    as empty.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = documents.withColumn("_text", whole).withColumn("_words", F.expr(rf"regexp_extract_all(_text, r'[^{BLANK}]+', 0)"))
@@ -62,14 +69,18 @@ def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     lines = rf"filter(split(_text, '\n'), x -> x RLIKE r'[^{BLANK}]')"
     rows = rows.withColumn("_windows", F.expr(windows)).withColumn("_lines", F.expr(lines))
     classes = [F.length(F.regexp_replace("_text", f"[^{c}]+", "")) for c in CHARACTER_CLASSES]
-    common = ", ".join(f"'{w}'" for w in COMMON_WORDS)
-    found = F.expr(f"array_join(filter(_words, w -> w IN ({common})), '  ')")
+    found = F.array_join(F.filter("_words", lambda w: F.array_contains(listed, w)), "  ")
     rows = rows.withColumn("_found", F.concat(F.lit(" "), found, F.lit(" "))).withColumn("_classes", F.array(*classes))
     rows = rows.withColumn("_word_chars", F.length(F.array_join("_words", "")))
-    times = [(F.length("_found") - F.length(F.replace("_found", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS]
+    times = []
+    for k in range(COMMON_WORDS):
+        word = F.concat(F.lit(" "), F.get(listed, F.lit(k)), F.lit(" "))
+        times.append(F.coalesce((F.length("_found") - F.length(F.replace("_found", word, F.lit("")))) / F.length(word), F.lit(0.0)))
     other = [F.length("_text") - F.col("_word_chars"), F.octet_length("_text") - F.length("_text")]
     rest = F.greatest(F.lit(0), F.col("_word_chars") - other[1] - F.expr("aggregate(_classes, 0, (a, x) -> a + x)"))
     rows = rows.withColumn("_characters", F.concat("_classes", F.array(*other, rest)).cast("array<double>")).withColumn("_common", F.array(*times))
+    counts = F.concat("_common", F.array(F.size("_words") - F.expr("aggregate(_common, 0D, (a, x) -> a + x)")))
+    rows = rows.withColumn("_common", F.when(F.col(listed).isNotNull(), counts))
     return rows.select(
         *documents.columns,
         F.size("_words").cast("long").alias("n_words"),
@@ -82,55 +93,53 @@ def quality_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def language_references(measures: DataFrame, language: str = "lang") -> list[tuple[list[float], list[float]]]:
-    """Summed histograms of each language's documents, characters and common words; every document weighs the same."""
-    sizes = {"characters": len(CHARACTER_CLASSES) + 3, "common_words": len(COMMON_WORDS)}
-    sums = [F.sum(F.col(c)[k]).alias(f"{c}{k}") for c, n in sizes.items() for k in range(n)]
-    rows = measures.where(F.col(language).isNotNull()).groupBy(language).agg(*sums).collect()
-    return [tuple([r[f"{c}{k}"] or 0.0 for k in range(n)] for c, n in sizes.items()) for r in rows]
+def language_references(measures: DataFrame) -> DataFrame:
+    """Mean histograms of each language's documents, as (lang, usual_characters, usual_words); every document weighs the same."""
+    sizes = {"characters": len(CHARACTER_CLASSES) + 3, "common_words": COMMON_WORDS + 1}
+    means = [F.array(*(F.coalesce(F.avg(F.get(c, F.lit(k))), F.lit(0.0)) for k in range(n))) for c, n in sizes.items()]
+    marked = measures.where("lang IS NOT NULL AND n_words > 0").groupBy("lang")
+    rows = marked.agg(F.count(F.lit(1)).alias("n"), means[0].alias("usual_characters"), means[1].alias("usual_words"))
+    return rows.where(F.col("n") >= MIN_DOCUMENTS).drop("n")
 
 
-def jensen_shannon_distance(shares: str, reference: list[float]) -> Column:
-    """Distance (0 to 1) of an array column of shares to a reference histogram; null if either is empty.
+def jensen_shannon_distance(shares: str, reference: str) -> str:
+    """SQL for the distance (0 to 1) between two arrays of shares; null if either is null.
 
     It is the root of the entropy of their mean less their mean entropy.
     """
-    total = sum(reference)
-    if not total:
-        return F.lit(None).cast("double")
+    mean = f"zip_with({shares}, {reference}, (p, q) -> (p + q) / 2)"
+    between, one, other = (f"aggregate({parts}, 0D, (a, x) -> a - x * log2(x + 1e-300D))" for parts in (mean, shares, reference))
+    return f"CASE WHEN {shares} IS NOT NULL AND {reference} IS NOT NULL THEN sqrt(greatest(0D, {between} - ({one} + {other}) / 2)) END"
 
-    wanted = [x / total for x in reference]
-    constant = -sum(w * math.log2(w) for w in wanted if w)
-    halves = f"zip_with({shares}, array({', '.join(f'{w!r}D' for w in wanted)}), (p, w) -> (p + w) / 2)"
-    between, own = (f"aggregate({parts}, 0D, (a, x) -> a - x * log2(x + 1e-300D))" for parts in (halves, shares))
-    return F.expr(f"sqrt(greatest(0D, {between} - ({own} + {constant!r}D) / 2))")
 
-
-def judge_quality(measures: DataFrame, references: list[tuple[list[float], list[float]]]) -> DataFrame:
-    """Append base_failed, character_distance, word_distance (to the nearest reference) and kept.
+def judge_quality(measures: DataFrame, references: DataFrame) -> DataFrame:
+    """Append base_failed, character_distance, word_distance and kept.
 
     base_failed: under 50 words, or more than half of them in repeated three-word windows.
     Without references nothing is rejected for its distance.
     """
-
-    def nearest(column: str, place: int) -> Column:
-        found = [jensen_shannon_distance(column, r[place]) for r in references]
-        return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
-
-    rows = measures.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    rows = rows.withColumn("character_distance", nearest("characters", 0)).withColumn("word_distance", nearest("common_words", 1))
-    strange = (F.col("word_chars") >= MIN_CHARACTERS) & (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE)
-    strange |= (F.col("n_words") >= MIN_WORDS) & (F.coalesce("word_distance", F.lit(1.0 if references else 0.0)) > MAX_WORD_DISTANCE)
-    return rows.withColumn("kept", ~F.col("base_failed") & ~strange)
+    references = references.checkpoint()
+    everyone = references.agg(F.collect_list("usual_characters").alias("all_usual"))  # one row
+    rows = measures.join(broadcast_if_small(references), "lang", "left").join(F.broadcast(everyone))
+    rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    nearest = f"array_min(transform(all_usual, r -> {jensen_shannon_distance('characters', 'r')}))"
+    rows = rows.withColumn("character_distance", F.expr(f"coalesce({jensen_shannon_distance('characters', 'usual_characters')}, {nearest})"))
+    rows = rows.withColumn("word_distance", F.expr(jensen_shannon_distance("common_words", "usual_words")))
+    strange = (F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)
+    strange |= (F.col("n_words") >= MIN_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)
+    kept = ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))
+    return rows.withColumn("kept", kept).select(*measures.columns, "base_failed", "character_distance", "word_distance", "kept")
 
 
 def quality_verdicts(documents: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
     """The measures and verdict of each document: one row for each input row, repeated ids included."""
     shared_dir(documents.sparkSession)
-    measures = quality_measures(documents.select(id, F.col(text).alias("text"), F.col(language).alias("lang"))).drop("text").checkpoint()
+    rows = documents.select(id, F.col(text).alias("text"), F.col(language).cast("string").alias("lang"))
+    listed = broadcast_if_small(common_words(rows).checkpoint())
+    measures = quality_measures(rows.join(listed, "lang", "left")).select(id, "lang", *MEASURES).checkpoint()
     # Documents far from every first reference would blur the final ones.
     first = judge_quality(measures, language_references(measures))
-    return judge_quality(measures, language_references(first.where("kept")))
+    return judge_quality(measures, language_references(first.where("kept").select(*measures.columns)))
 
 
 def corpus_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
