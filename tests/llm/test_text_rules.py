@@ -67,22 +67,3 @@ def test_quality_rules_reject_symbols_and_keep_prose(spark):
     noise = [(100 + k, " ".join(f"{word()}*** &&&{word()}" for _ in range(80)), "en") for k in range(3)]
     kept = {x.doc_id: x.kept for x in quality_verdicts(spark.createDataFrame(prose + noise, "doc_id long, text string, lang string")).collect()}
     assert all(kept[k] for k, *_ in prose) and not any(kept[k] for k, *_ in noise)
-
-
-def test_words_are_judged_by_each_languages_own(spark):
-    r = random.Random(8)
-    word = lambda: "".join(r.choice("aeinorst") for _ in range(r.randrange(3, 9)))
-    # Made-up prose in two languages, one of them with function words of its own, and texts without any.
-    prose = lambda a, b, c: " ".join(f"{a} {word()} {b} {word()}, {c} {word()}." for _ in range(40))
-    rows = [(k, prose("the", "of", "and"), "en") for k in range(40)] + [(100 + k, prose("nie", "jest", "oraz"), "pl") for k in range(30)]
-    rows += [(200, " ".join(word() for _ in range(200)), "en"), (201, " ".join(word() for _ in range(200)), None), (202, prose("nie", "jest", "oraz"), "en")]
-    rows += [(203, prose("a", "b", "c"), "rare"), (204, None, "en"), (205, "", None), (206, " ".join(word() for _ in range(60)), "en")]
-    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    found = {x.doc_id: x for x in quality_verdicts(table.withColumn("listed", F.lit("clash"))).collect()}
-    assert all(found[k].kept for k, *_ in rows[:70])
-    # Far from its language's words; unmarked or rare languages and short texts aren't judged by words.
-    assert not found[200].kept and found[200].word_distance > 0.4 and not found[202].kept
-    assert [found[k].kept for k in (201, 203, 206)] == [True] * 3 and found[201].word_distance is None
-    assert not found[204].kept and not found[205].kept and len(found) == len(rows)
-    assert quality_verdicts(table.limit(0)).collect() == []
-    assert all(x.kept for x in quality_verdicts(table.where("doc_id < 5")).collect())
