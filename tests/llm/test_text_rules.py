@@ -67,3 +67,17 @@ def test_quality_rules_reject_symbols_and_keep_prose(spark):
     noise = [(100 + k, " ".join(f"{word()}*** &&&{word()}" for _ in range(80)), "en") for k in range(3)]
     kept = {x.doc_id: x.kept for x in quality_verdicts(spark.createDataFrame(prose + noise, "doc_id long, text string, lang string")).collect()}
     assert all(kept[k] for k, *_ in prose) and not any(kept[k] for k, *_ in noise)
+
+
+def test_texts_without_listed_words_are_judged_by_characters(spark):
+    r = random.Random(8)
+    word = lambda: "".join(r.choice("aeinorst") for _ in range(r.randrange(3, 9)))
+    # Made-up prose in a listed and in another language, and noise without listed words.
+    prose = lambda a, b, c: " ".join(f"{a} {word()} {b} {word()}, {c} {word()}." for _ in range(40))
+    rows = [(k, prose("the", "of", "and"), "en") for k in range(40)] + [(100 + k, prose("nie", "jest", "oraz"), "pl") for k in range(30)]
+    rows += [(200, prose("nie", "jest", "oraz"), None), (201, " ".join(f"{word()}*** &&&{word()}" for _ in range(80)), "pl"), (202, None, "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("windows", F.lit("clash"))
+    found = {x.doc_id: x for x in quality_verdicts(table).collect()}
+    assert all(found[k].kept for k, *_ in rows[:71]) and found[100].word_distance is None and found[0].word_distance < 0.5
+    assert not found[201].kept and not found[202].kept
+    assert quality_verdicts(table.limit(0)).collect() == []

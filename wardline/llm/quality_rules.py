@@ -4,7 +4,8 @@ For every document two histograms are taken: its characters by class, and its mo
 function words.  Each language's reference is the mean of these over all documents marked
 as that language.  A document is rejected if its Jensen-Shannon distance to the nearest
 reference is too large; texts below a minimum length are not judged on that histogram,
-since few characters or words say little.  Documents that are too short or repeat
+since few characters or words say little.  Nor is a text without any of the common words:
+it may be in a language that the list doesn't cover, and its characters decide.  Documents that are too short or repeat
 themselves are rejected before.  Everything runs as DataFrame expressions.
 """
 
@@ -103,7 +104,7 @@ def jensen_shannon_distance(shares: str, reference: list[float]) -> Column:
     constant = -sum(w * math.log2(w) for w in wanted if w)
     halves = f"zip_with({shares}, array({', '.join(f'{w!r}D' for w in wanted)}), (p, w) -> (p + w) / 2)"
     between, own = (f"aggregate({parts}, 0D, (a, x) -> a - x * log2(x + 1e-300D))" for parts in (halves, shares))
-    return F.expr(f"sqrt(greatest(0D, {between} - ({own} + {constant!r}D) / 2))")
+    return F.expr(f"CASE WHEN {shares} IS NOT NULL THEN sqrt(greatest(0D, {between} - ({own} + {constant!r}D) / 2)) END")
 
 
 def judge_quality(measures: DataFrame, references: list[tuple[list[float], list[float]]]) -> DataFrame:
@@ -120,7 +121,7 @@ def judge_quality(measures: DataFrame, references: list[tuple[list[float], list[
     rows = measures.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     rows = rows.withColumn("character_distance", nearest("characters", 0)).withColumn("word_distance", nearest("common_words", 1))
     strange = (F.col("word_chars") >= MIN_CHARACTERS) & (F.coalesce("character_distance", F.lit(0.0)) > MAX_CHARACTER_DISTANCE)
-    strange |= (F.col("n_words") >= MIN_WORDS) & (F.coalesce("word_distance", F.lit(1.0 if references else 0.0)) > MAX_WORD_DISTANCE)
+    strange |= (F.col("n_words") >= MIN_WORDS) & (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
     return rows.withColumn("kept", ~F.col("base_failed") & ~strange)
 
 
