@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import rows_of_spark, rows_of_sql
-from wardline.plans import basics, current, exports, marts, migration, quality, release, stays, subsets, survey, wide
+from wardline.plans import basics, current, episodes, exports, marts, migration, quality, release, stays, subsets, surveillance, survey, wide
 
 CASES = [
     (wide.denormalize_encounters, wide.WIDE_ROWS_SQL),
@@ -32,6 +32,11 @@ CASES = [
     (stays.readmission_rates, stays.READMISSION_RATES_SQL),
     (stays.daily_census, stays.DAILY_CENSUS_SQL),
     (stays.comorbidity_pairs, stays.COMORBIDITY_PAIRS_SQL),
+    (episodes.care_episodes, episodes.EPISODES_SQL),
+    (episodes.infection_exposure, episodes.EXPOSURES_SQL),
+    (surveillance.outbreak_alerts, surveillance.OUTBREAKS_SQL),
+    (surveillance.admission_nowcast, surveillance.NOWCAST_SQL),
+    (surveillance.adjusted_stay_lengths, surveillance.STAY_LENGTHS_SQL),
     (survey.survey_income_estimates, survey.INCOME_ESTIMATES_SQL),
     (release.keyed_subset_release, release.RELEASE_ACCOUNT_SQL),
     (marts.department_year_crosstab, marts.DEPARTMENT_YEAR_COUNTS_SQL),
