@@ -72,7 +72,7 @@ def nowcast(encounters: DataFrame, as_of: dt.datetime, last_month: dt.date) -> D
     rows = first.select(
         _months("admit_date").alias("month"),
         F.greatest(F.lit(0), _months("loaded_at") - _months("admit_date")).alias("delay"),
-        (F.col("loaded_at") < F.lit(as_of)).alias("known"),
+        (F.col("loaded_at") < F.lit(str(as_of)).cast("timestamp_ntz")).alias("known"),
     )
     # A few rows for each month and delay; all that follows works on these.
     counts = rows.groupBy("month", "delay").agg(F.count_if("known").alias("known"), F.count(F.lit(1)).alias("n")).checkpoint()
