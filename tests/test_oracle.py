@@ -3,7 +3,9 @@ import datetime as dt
 import pytest
 
 from tests.oracle import rows_of_spark, rows_of_sql
-from wardline.plans import basics, current, episodes, exports, marts, migration, quality, release, stays, subsets, surveillance, survey, wide
+from wardline.plans import (
+    anonymity, basics, current, episodes, exports, marts, migration, quality, release, stays, studies, subsets, surveillance, survey, wide,
+)
 
 CASES = [
     (wide.denormalize_encounters, wide.WIDE_ROWS_SQL),
@@ -37,6 +39,8 @@ CASES = [
     (surveillance.outbreak_alerts, surveillance.OUTBREAKS_SQL),
     (surveillance.admission_nowcast, surveillance.NOWCAST_SQL),
     (surveillance.adjusted_stay_lengths, surveillance.STAY_LENGTHS_SQL),
+    (studies.case_control_study, studies.CASE_CONTROL_SQL),
+    (anonymity.anonymous_release, anonymity.ANONYMOUS_RECORDS_SQL),
     (survey.survey_income_estimates, survey.INCOME_ESTIMATES_SQL),
     (release.keyed_subset_release, release.RELEASE_ACCOUNT_SQL),
     (marts.department_year_crosstab, marts.DEPARTMENT_YEAR_COUNTS_SQL),

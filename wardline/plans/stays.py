@@ -24,8 +24,8 @@ def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def readmissions(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Per department and year of discharge: stays, and how many the patient was admitted again after.
+def stays_and_returns(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Completed stays with ``readmitted``: whether the patient was admitted again within ``days`` of the discharge.
 
     ``encounters`` holds one row per encounter.  Time is cut into periods of
     ``days``.  An admission within ``days`` after a discharge lies in the
@@ -53,17 +53,20 @@ def readmissions(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFra
     )
     left = _micros(F.col("discharge_date"))
     stays = people.where(F.col("discharge_date") >= F.col("admit_date")).select(
-        "patient_id",
-        "department_id",
-        F.year("discharge_date").alias("discharge_year"),
-        left.alias("left_at"),
-        F.floor(left / F.lit(span)).alias("period"),
+        "*", left.alias("left_at"), F.floor(left / F.lit(span)).alias("period")
     )
     came_back = (F.col("latest_same") > F.col("left_at")) | (F.col("earliest_next") <= F.col("left_at") + F.lit(span))
+    return stays.join(again, ["patient_id", "period"], "left").select(
+        *encounters.columns, F.coalesce(came_back, F.lit(False)).alias("readmitted")
+    )
+
+
+def readmissions(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Per department and year of discharge: stays, and how many the patient was admitted again after."""
     counted = (
-        stays.join(again, ["patient_id", "period"], "left")
-        .groupBy("department_id", "discharge_year")
-        .agg(F.count(F.lit(1)).alias("stays"), F.count_if(came_back).alias("readmitted"))
+        stays_and_returns(encounters, days)
+        .groupBy("department_id", F.year("discharge_date").alias("discharge_year"))
+        .agg(F.count(F.lit(1)).alias("stays"), F.count_if("readmitted").alias("readmitted"))
     )
     return counted.select("*", (F.col("readmitted") / F.col("stays")).alias("rate"))
 
