@@ -19,14 +19,19 @@ WORDS = 8
 BITS_PER_KEY = 12
 
 
-def bloom_filter(keys: DataFrame, max_bytes: int = 64 << 20) -> np.ndarray:
-    """Filter over column `key` (long hashes): an array of (blocks, 8) 32-bit words."""
+def filter_blocks(keys: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The filter over column `key` (long hashes) as rows (block, w0 to w7), and the number of blocks there may be."""
     count = keys.count()
     blocks = int(max(1, min(max_bytes // (4 * WORDS), count * BITS_PER_KEY // (32 * WORDS) + 1)))
-    block = F.expr(f"pmod(shiftright(key, 40), {blocks})").alias("block")
     bits = [F.expr(f"bit_or(shiftleft(1L, int(shiftright(key, {5 * k}) & 31)))").alias(f"w{k}") for k in range(WORDS)]
+    return keys.groupBy(F.expr(f"pmod(shiftright(key, 40), {blocks})").alias("block")).agg(*bits), blocks
+
+
+def bloom_filter(keys: DataFrame, max_bytes: int = 64 << 20) -> np.ndarray:
+    """Filter over column `key` (long hashes): an array of (blocks, 8) 32-bit words."""
+    found, blocks = filter_blocks(keys, max_bytes)
     table = np.zeros((blocks, WORDS), np.uint32)
-    rows = keys.groupBy(block).agg(*bits).toPandas()
+    rows = found.toPandas()
     table[rows["block"].to_numpy(np.int64)] = rows.drop(columns="block").to_numpy(np.uint32)
     return table
 
@@ -45,13 +50,20 @@ def in_filter(keys: DataFrame, max_bytes: int = 64 << 20):
     return hit
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str, max_bytes: int = 16 << 20) -> DataFrame:
     """The rows whose `key` isn't in that column of `unwanted`.
 
     Only rows that pass the filter are shuffled: those to be dropped and a few more.
-    `rows` is read twice, so it should be a stored table.
+    The filter is a broadcast table of at most `max_bytes` / 32 blocks, so rows are
+    tested without leaving the JVM.  `rows` is read twice, so it should be a stored table.
     """
     shared_dir(rows.sparkSession)
     unwanted = unwanted.select(key).distinct().checkpoint()
-    hit = in_filter(unwanted.select(F.xxhash64(key).alias("key")))(F.xxhash64(key))
-    return rows.where(~hit).unionByName(anti_join(rows.where(hit), unwanted, key))
+    found, blocks = filter_blocks(unwanted.select(F.xxhash64(key).alias("key")), max_bytes)
+    words = found.select(F.col("block").alias("__block"), F.struct(*[f"w{k}" for k in range(WORDS)]).alias("__words"))
+    tested = rows.withColumn("__key", F.xxhash64(key)).withColumn("__block", F.expr(f"pmod(shiftright(__key, 40), {blocks})"))
+    tested = tested.join(F.broadcast(words), "__block", "left")
+    bits = [f"(shiftright(__words.w{k}, int(shiftright(__key, {5 * k}) & 31)) & 1) = 1" for k in range(WORDS)]
+    hit = F.expr(f"coalesce({' AND '.join(bits)}, false)")
+    added = ["__key", "__block", "__words"]
+    return tested.where(~hit).drop(*added).unionByName(anti_join(tested.where(hit).drop(*added), unwanted, key))
