@@ -17,6 +17,7 @@ import bisect
 import functools
 import os
 import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from wardline.llm.numbering import number_within
 from wardline.session import shared_dir
 
-# Words whose ids a Python worker remembers, over all its tasks, before it starts afresh.
+# Words that a Python worker gathers, over all its tasks, before it forgets those not met since the last time.
 REMEMBERED_WORDS = 250_000
 # Put between words that are encoded together; it always gives the same single id.
 MARK = "\x01"
@@ -46,11 +47,16 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words; many are encoded in one call."""
-        known, plain = self.known, [w for w in words if MARK not in w]
-        ids = np.array(self.tokenizer.encode(f" {MARK} ".join(plain), add_special_tokens=False).ids, "<u4")
+        """Remember the ids of words; many are encoded in one call, but those of a to z go straight to the model."""
+        known, model = self.known, self.tokenizer.model
+        simple = {w for w in words if w.isascii() and w.isalpha() and w.islower()}
+        known.update((w, np.array([t.id for t in model.tokenize(w)], "<u4").tobytes()) for w in simple)
+        words = words - simple
+        plain = [w for w in words if MARK not in w]
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
         cuts = np.flatnonzero(ids == self.mark[0])
         if len(self.mark) == 1 and len(cuts) == len(plain) - 1:
             data, cuts = ids.tobytes(), [-1, *cuts.tolist(), len(ids)]
@@ -62,15 +68,19 @@ class WordIds:
     def of(self, words: set[str]) -> dict[str, bytes]:
         """A table that holds the ids of all of `words`."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        known, parts = self.known, {}
+            self.older, self.known = self.known, {"": b""}
+        known, older, parts = self.known, self.older, {}
+        known.update((w, older[w]) for w in words if w in older)
         new = [w for w in words if w not in known]
         for word in new:
-            # ASCII letters are encoded in lower case, and apart from the signs after them.
+            # Letters are encoded apart from the signs after them, and ASCII ones in lower case.
             letters = word.rstrip(string.punctuation)
-            if letters.isascii() and letters.isalpha() and not (letters == word and word.islower()):
-                parts[word] = (letters.lower(), word[len(letters) :])
+            base = letters.lower() if letters.isascii() else letters
+            if base != word and unicodedata.normalize("NFC", letters).lower().isalpha():
+                parts[word] = (base, word[len(letters) :])
         unknown = {x for w in new for x in parts.get(w, (w,)) if x not in known}
+        known.update((x, older[x]) for x in unknown if x in older)
+        unknown = {x for x in unknown if x not in known}
         if unknown:
             self._learn(unknown)
         known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
