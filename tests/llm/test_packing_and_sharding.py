@@ -34,7 +34,7 @@ def test_pieces_and_places(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    texts = {1: None, 2: "", 3: "It's  a\ttest,\nisn't it?\r\n", 4: "Éa\u0301 x\u00a0y \u2003z", 5: "long words " * 3000, 6: "<|endoftext|> x", 7: "a b", 8: "a b", 9: "Isn't it's It'!! WORD.*** Word,'s end.<|endoftext|> $$$ a'. don'T"}
+    texts = {1: None, 2: "", 3: "It's  a\ttest,\nisn't it?\r\n", 4: "Éa\u0301 x\u00a0y \u2003z", 5: "long words " * 3000, 6: "<|endoftext|> x", 7: "a b", 8: "a b", 9: "Isn't it's It'!! WORD.*** Word,'s end.<|endoftext|> $$$ a'. don'T", 10: "\u0130. \u0130< \u0915\u093c, \u0958, \u03a3\u03c3\u03c2. \u00c9! \u00e9\u0338."}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = pack(tokenized_pieces(rows, TOKENIZER, 1, 512), 512).collect()
     places = collections.defaultdict(list)
