@@ -1,4 +1,5 @@
 import itertools
+import os
 import random
 import re
 
@@ -56,3 +57,22 @@ def test_connected_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 200), (None, 3)]
     found = {x.id: x.component for x in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 130)} | {200: 200}
+
+
+def _shuffled_bytes(spark) -> int:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = [os.path.join(at, name) for folder in folders for at, _, names in os.walk(folder.getPath()) for name in names]
+    return sum(os.path.getsize(f) for f in files if f.endswith(".data") and os.path.exists(f))
+
+
+def test_only_likely_copies_are_shuffled(spark):
+    r = random.Random(5)
+    text = lambda n: " ".join(f"w{r.randrange(10**6)}" for _ in range(n))
+    # Texts that have three quarters of their words in common with another one share bands, but aren't near copies.
+    starts = [text(225) for _ in range(1000)]
+    documents = [(k, f"{starts[k % 1000]} {text(75)}") for k in range(2000)] + [(2000, starts[0] + " " + text(2)), (2001, starts[0])]
+    rows = spark.createDataFrame(documents, "doc_id long, text string").repartition(4).checkpoint()
+    before = _shuffled_bytes(spark)
+    found = near_duplicate_components(rows).where("NOT kept").collect()
+    assert [(x.doc_id, x.component_id) for x in found] == [(2001, 2000)]
+    assert _shuffled_bytes(spark) - before < sum(len(t) for _, t in documents) / 2

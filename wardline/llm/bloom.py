@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.skew import anti_join
@@ -17,6 +17,8 @@ from wardline.session import shared_dir
 
 WORDS = 8
 BITS_PER_KEY = 12
+# Columns that rows have while they are tested.
+ADDED = ["__key", "__block", "__words"]
 
 
 def filter_blocks(keys: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
@@ -50,20 +52,33 @@ def in_filter(keys: DataFrame, max_bytes: int = 64 << 20):
     return hit
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, key: str, max_bytes: int = 16 << 20) -> DataFrame:
-    """The rows whose `key` isn't in that column of `unwanted`.
+def _tested(rows: DataFrame, keys: DataFrame, key: str, max_bytes: int) -> tuple[DataFrame, Column]:
+    """`rows` with three more columns, and a condition on them: whether `key` may be in that column of `keys`.
 
-    Only rows that pass the filter are shuffled: those to be dropped and a few more.
     The filter is a broadcast table of at most `max_bytes` / 32 blocks, so rows are
-    tested without leaving the JVM.  `rows` is read twice, so it should be a stored table.
+    tested without leaving the JVM.
     """
-    shared_dir(rows.sparkSession)
-    unwanted = unwanted.select(key).distinct().checkpoint()
-    found, blocks = filter_blocks(unwanted.select(F.xxhash64(key).alias("key")), max_bytes)
+    found, blocks = filter_blocks(keys.select(F.xxhash64(key).alias("key")), max_bytes)
     words = found.select(F.col("block").alias("__block"), F.struct(*[f"w{k}" for k in range(WORDS)]).alias("__words"))
     tested = rows.withColumn("__key", F.xxhash64(key)).withColumn("__block", F.expr(f"pmod(shiftright(__key, 40), {blocks})"))
     tested = tested.join(F.broadcast(words), "__block", "left")
     bits = [f"(shiftright(__words.w{k}, int(shiftright(__key, {5 * k}) & 31)) & 1) = 1" for k in range(WORDS)]
-    hit = F.expr(f"coalesce({' AND '.join(bits)}, false)")
-    added = ["__key", "__block", "__words"]
-    return tested.where(~hit).drop(*added).unionByName(anti_join(tested.where(hit).drop(*added), unwanted, key))
+    return tested, F.expr(f"coalesce({' AND '.join(bits)}, false)")
+
+
+def possibly_with_keys(rows: DataFrame, keys: DataFrame, key: str, max_bytes: int = 16 << 20) -> DataFrame:
+    """The rows whose `key` is in that column of `keys`, and a few more; none is shuffled.  `keys` is read twice."""
+    tested, hit = _tested(rows, keys, key, max_bytes)
+    return tested.where(hit).drop(*ADDED)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str, max_bytes: int = 16 << 20) -> DataFrame:
+    """The rows whose `key` isn't in that column of `unwanted`.
+
+    Only rows that pass the filter are shuffled: those to be dropped and a few more.
+    `rows` is read twice, so it should be a stored table.
+    """
+    shared_dir(rows.sparkSession)
+    unwanted = unwanted.select(key).distinct().checkpoint()
+    tested, hit = _tested(rows, unwanted, key, max_bytes)
+    return tested.where(~hit).drop(*ADDED).unionByName(anti_join(tested.where(hit).drop(*ADDED), unwanted, key))

@@ -8,10 +8,11 @@
    members are merged, so a pair of near copies that agrees in most bands is looked
    at once.
 4. Within a group, the signatures' equal low bits, corrected for chance agreement,
-   estimate each pair's similarity.  Pairs that may reach the threshold and aren't
-   connected yet are compared on their full sets.  A group too large for one task is
-   cut into parts, and every pair of parts gets a task of its own.
-5. Connected components of the confirmed links give the result.
+   estimate each pair's similarity.  Members without a pair that may reach the
+   threshold leave the group, so few full sets have to travel.  A group too large for
+   one task is cut into parts, and every pair of parts gets a task of its own.
+5. The remaining pairs that aren't connected yet are compared on their full sets.
+6. Connected components of the confirmed links give the result.
 
 No group is capped, and no task emits more links than it has members.
 """
@@ -26,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm.bloom import in_filter
+from wardline.llm.bloom import possibly_with_keys, without_keys
 from wardline.llm.components import connected_components
 from wardline.llm.words import mix, shingle_hashes, text_slices, word_hashes, word_spans
-from wardline.operators.skew import join_grouped
+from wardline.operators.skew import anti_join, join_grouped
 from wardline.session import shared_dir
 
 BAND_ROWS = 6
@@ -106,8 +107,8 @@ def _with_sets(words: int):
         for batch in batches:
             for first, shingles, heads in shingle_sets(batch.column("text"), words):
                 sets = [shingles[a:b].tobytes() for a, b in zip(heads[:-1], heads[1:])]
-                rest = [batch.column(c).slice(first, len(sets)) for c in ("id", "signature", "groups")]
-                yield pa.RecordBatch.from_arrays([*rest, pa.array(sets, pa.binary())], ["id", "signature", "groups", "shingles"])
+                rest = [batch.column(c).slice(first, len(sets)) for c in ("id", "signature", "groups", "cells")]
+                yield pa.RecordBatch.from_arrays([*rest, pa.array(sets, pa.binary())], ["id", "signature", "groups", "cells", "shingles"])
 
     return with_sets
 
@@ -122,35 +123,63 @@ def estimated_similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (equal - 2.0**-LOW_BITS) / (1 - 2.0**-LOW_BITS)
 
 
-def _linker(percent: int, hashes: int):
-    share = percent / 100
-    # Five standard deviations of the estimate below the threshold.
-    least = share - 5 * math.sqrt(share * (1 - share) / hashes) / (1 - 2.0**-LOW_BITS)
+class _Cell:
+    """Members of one group, or of two parts of it, and which pairs of them may reach the threshold."""
+
+    def __init__(self, key: tuple, table: pa.Table, sizes: np.ndarray, percent: int):
+        group, self.across = key[0].as_py(), key[1].as_py() != key[2].as_py()
+        self.parts, self.sizes, self.percent = table["part"].to_numpy(), sizes, percent
+        self.signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(table), -1)
+        self.earlier = [set(g for g in groups if g < group) for groups in table["groups"].to_pylist()]
+        share, hashes = percent / 100, self.signatures.shape[1] * PER_WORD
+        # Five standard deviations of the estimate below the threshold.
+        self.least = share - 5 * math.sqrt(share * (1 - share) / hashes) / (1 - 2.0**-LOW_BITS)
+
+    def likely(self, i: int, rest: np.ndarray) -> np.ndarray:
+        """Those of the members `rest` that are to be compared with member `i` here."""
+        sizes = self.sizes
+        if self.across:
+            rest = rest[self.parts[rest] != self.parts[i]]
+        rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= self.percent * np.maximum(sizes[rest], sizes[i])]
+        if len(rest):
+            rest = rest[estimated_similarity(self.signatures[i], self.signatures[rest]) >= self.least]
+        if len(rest) and self.earlier[i]:  # a pair is compared in the first group that holds both
+            rest = rest[[self.earlier[i].isdisjoint(self.earlier[j]) for j in rest]]
+        return rest
+
+
+def _chooser(percent: int):
+    kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+    schema = pa.schema(list(zip(["id", "signature", "groups", "group", "part", "i", "j"], kinds)))
+
+    def choose(key: tuple, table: pa.Table) -> pa.Table:
+        """The members that have someone to be compared with."""
+        cell = _Cell(key, table, table["n_shingles"].to_numpy(), percent)
+        chosen = np.zeros(len(table), bool)
+        for i in range(len(table) - 1):
+            rest = np.arange(i + 1, len(table))
+            rest = cell.likely(i, rest[~chosen[rest]] if chosen[i] else rest)
+            if len(rest):
+                chosen[i] = chosen[rest] = True
+        return table.filter(pa.array(chosen)).select(schema.names).cast(schema)
+
+    return choose
+
+
+def _linker(percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def link(key: tuple, table: pa.Table) -> pa.Table:
         """Confirmed links of one group, or between two parts of it, as a forest."""
-        group, across = key[0].as_py(), key[1].as_py() != key[2].as_py()
         table = table.sort_by("id")
-        ids, parts = table["id"].to_numpy(), table["part"].to_numpy()
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        ids, sets = table["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
         sizes = np.array([len(x) for x in sets])
-        lists = table["groups"].combine_chunks()
-        earlier = [set(g for g in groups if g < group) for groups in lists.to_pylist()]
+        cell = _Cell(key, table, sizes, percent)
         tree = np.arange(len(ids))
         found = []
         for i in range(len(ids) - 1):
             rest = np.arange(i + 1, len(ids))
-            rest = rest[tree[rest] != tree[i]]
-            if across:
-                rest = rest[parts[rest] != parts[i]]
-            rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])]
-            if not len(rest):
-                continue
-            rest = rest[estimated_similarity(signatures[i], signatures[rest]) >= least]
-            if earlier[i]:  # a pair is compared in the first group that holds both
-                rest = rest[[earlier[i].isdisjoint(earlier[j]) for j in rest]]
+            rest = cell.likely(i, rest[tree[rest] != tree[i]])
             if not len(rest):
                 continue
             pool, heads = np.concatenate([sets[j] for j in rest]), np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
@@ -179,16 +208,19 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     spark = documents.sparkSession
     shared_dir(spark)
     bands = band_count(percent / 100)
-    hashes = len(_hash_factors(bands))
     texts = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     sketches = texts.mapInArrow(
         _sketch(words, bands), "id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
     ).checkpoint()
     some = sketches.where("n_shingles > 0")
     classes = some.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("class"))
-    leaders = some.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
+    copies = anti_join(some.select("id"), classes.select(F.col("class").alias("id")), "id")
+    leaders = without_keys(some, copies, "id")
 
+    # Most band values occur once; only the others' rows are dealt to groups.
     in_band = leaders.select("id", "n_shingles", F.explode("bands").alias("band"))
+    repeated = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band").checkpoint()
+    in_band = possibly_with_keys(in_band, repeated, "band").checkpoint()
     groups = (
         in_band.groupBy("band")
         .agg(
@@ -200,20 +232,32 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         .where("n > 1")
         .select("band", F.xxhash64("n", "x", "y").alias("group"), F.ceil(F.col("size") / GROUP_SHINGLES).cast("int").alias("parts"))
     )
-    members = join_grouped(in_band, groups, ["band"]).groupBy("id").agg(F.collect_set(F.struct("group", "parts")).alias("groups"))
-    members = members.join(leaders.select("id", "signature"), "id").checkpoint()
+    members = join_grouped(in_band, groups, ["band"]).groupBy("id").agg(F.collect_set(F.struct("group", "parts")).alias("g")).checkpoint()
+    signatures = possibly_with_keys(leaders.select("id", "n_shingles", "signature"), members, "id")
+    cells = (
+        members.join(signatures, "id")
+        .select("id", "n_shingles", "signature", F.col("g.group").alias("groups"), F.explode("g").alias("g"))
+        .select("id", "n_shingles", "signature", "groups", "g.*", F.expr("int(pmod(xxhash64(id, 2), g.parts))").alias("part"))
+        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        .select("id", "n_shingles", "signature", "groups", "group", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    )
+    chosen = cells.groupBy("group", "i", "j").applyInArrow(
+        _chooser(percent), "id long, signature binary, groups array<long>, group long, part int, i int, j int"
+    )
+    chosen = chosen.groupBy("id", "signature").agg(F.first("groups").alias("groups"), F.collect_list(F.struct("group", "part", "i", "j")).alias("cells"))
+    chosen = chosen.checkpoint()
     # Texts without candidates stay where they are.
-    candidate = in_filter(members.select(F.xxhash64("id").alias("key")))(F.xxhash64("id"))
     rows = (
-        texts.where(candidate)
-        .join(members, "id")
-        .mapInArrow(_with_sets(words), "id long, signature binary, groups array<struct<group:long,parts:int>>, shingles binary")
-        .select("id", "signature", "shingles", F.col("groups.group").alias("groups"), F.explode("groups").alias("g"))
-        .select("id", "signature", "shingles", "groups", "g.*", F.expr("int(pmod(xxhash64(id, 2), g.parts))").alias("part"))
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select("id", "signature", "shingles", "groups", "group", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        possibly_with_keys(texts, chosen, "id")
+        .join(chosen, "id")
+        .mapInArrow(
+            _with_sets(words),
+            "id long, signature binary, groups array<long>, cells array<struct<group:long,part:int,i:int,j:int>>, shingles binary",
+        )
+        .select("id", "signature", "groups", "shingles", F.explode("cells").alias("cell"))
+        .select("id", "signature", "groups", "shingles", "cell.*")
     )
-    links = rows.groupBy("group", "i", "j").applyInArrow(_linker(percent, hashes), "a long, b long")
+    links = rows.groupBy("group", "i", "j").applyInArrow(_linker(percent), "a long, b long")
     same = join_grouped(some, classes, ["n_shingles", "set_a", "set_b"]).select("id", "class")
     components = connected_components(links)
     labelled = same.join(components.withColumnRenamed("id", "class"), "class", "left")
