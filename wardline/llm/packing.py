@@ -17,6 +17,7 @@ import bisect
 import functools
 import os
 import string
+import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -53,7 +54,9 @@ class WordIds:
         """Remember the ids of words; many are encoded in one call, but those of a to z go straight to the model."""
         known, model = self.known, self.tokenizer.model
         simple = {w for w in words if w.isascii() and w.isalpha() and w.islower()}
-        known.update((w, np.array([t.id for t in model.tokenize(w)], "<u4").tobytes()) for w in simple)
+        for word in simple:
+            ids = [t.id for t in model.tokenize(word)]
+            known[word] = struct.pack(f"<{len(ids)}I", *ids)
         words = words - simple
         plain = [w for w in words if MARK not in w]
         ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
@@ -65,22 +68,26 @@ class WordIds:
         for word in words:
             known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _not_met(self, words: set[str]) -> set[str]:
+        """Those of `words` without known ids; what was met before the last time of forgetting is known again."""
+        missing = words.difference(self.known)
+        new = missing.difference(self.older)
+        again = missing - new
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        return new
+
     def of(self, words: set[str]) -> dict[str, bytes]:
         """A table that holds the ids of all of `words`."""
         if len(self.known) > REMEMBERED_WORDS:
             self.older, self.known = self.known, {"": b""}
-        known, older, parts = self.known, self.older, {}
-        known.update((w, older[w]) for w in words if w in older)
-        new = [w for w in words if w not in known]
+        new, known, parts = self._not_met(words), self.known, {}
         for word in new:
             # Letters are encoded apart from the signs after them, and ASCII ones in lower case.
             letters = word.rstrip(string.punctuation)
             base = letters.lower() if letters.isascii() else letters
             if base != word and unicodedata.normalize("NFC", letters).lower().isalpha():
                 parts[word] = (base, word[len(letters) :])
-        unknown = {x for w in new for x in parts.get(w, (w,)) if x not in known}
-        known.update((x, older[x]) for x in unknown if x in older)
-        unknown = {x for x in unknown if x not in known}
+        unknown = self._not_met(new.difference(parts).union(*parts.values()))
         if unknown:
             self._learn(unknown)
         known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
@@ -102,7 +109,7 @@ def _cutter(tokenizer_file: str, end_id: int, capacity: int):
                 texts = [(text or "").replace("\n", " ").split(" ") for text in rows.column(1).to_pylist()]
                 known = word_ids.of(set().union(*texts))
                 for id, words in zip(rows.column(0).to_pylist(), texts):
-                    ids = b"".join([known[w] for w in words]) + end
+                    ids = b"".join(map(known.__getitem__, words)) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
                         out.append((id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
