@@ -2,6 +2,7 @@
 
 1. Every item is represented by its pairs of neighbouring words.  Pairs that many items share
    are left out as long as no copy can go unnoticed without them; the rest are its seeds.
+   Of an item so short that one word reaches the smallest score, every word is a seed.
 2. Documents are searched for seeds, also with one word put between the two.  Each one found
    marks the passage where its item would lie.  Passages with too few seeds, or too few of
    the item's words, can't reach the smallest score and are dropped.
@@ -58,7 +59,7 @@ def _hashed(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _pairs(words: np.ndarray, firsts: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the pairs of words that lie `distance` apart in one text, and their places.
+    """Hashes of the pairs of words that lie `distance` apart in one text, and their places; at 0 a word is its own partner.
 
     A text of one word has a pair of that word and nothing.
     """
@@ -96,6 +97,7 @@ class Items:
     places: np.ndarray
     needed: np.ndarray  # seeds that a copy of each item has at least
     maybe: np.ndarray  # whether a hash with these last 22 bits is a seed
+    distances: tuple[int, ...]  # between the words that documents are searched for; 0 for single ones
 
 
 def _seeds(pairs: np.ndarray, spread: np.ndarray, length: int, least: float) -> tuple[np.ndarray, int]:
@@ -119,7 +121,8 @@ def _seeds(pairs: np.ndarray, spread: np.ndarray, length: int, least: float) ->
 
 def _prepared(rows: list[tuple[int, str]], least: float) -> Items:
     words = [found[a:b] for _, found, firsts in _hashed(pa.array([t for _, t in rows], pa.string())) for a, b in zip(firsts[:-1], firsts[1:])]
-    pairs = [_pairs(w, np.array([0, len(w)]), 1)[0] for w in words]
+    single = [len(w) > 1 and least * len(w) <= 1 for w in words]
+    pairs = [_pairs(w, np.array([0, len(w)]), 0 if one else 1)[0] for w, one in zip(words, single)]
     known, counts = np.unique(np.concatenate([np.unique(p) for p in pairs]), return_counts=True)
     seeds, owners, places, needed = [], [], [], []
     for k, found in enumerate(pairs):
@@ -133,12 +136,12 @@ def _prepared(rows: list[tuple[int, str]], least: float) -> Items:
     maybe = np.zeros(1 << 22, bool)
     maybe[seeds & np.uint64((1 << 22) - 1)] = True
     firsts = np.concatenate([[0], np.cumsum([len(w) for w in words])])
-    return Items([i for i, _ in rows], np.concatenate(words), firsts, seeds[order], np.concatenate(owners)[order], np.concatenate(places)[order], np.array(needed), maybe)
+    return Items([i for i, _ in rows], np.concatenate(words), firsts, seeds[order], np.concatenate(owners)[order], np.concatenate(places)[order], np.array(needed), maybe, (0, 1, 2) if any(single) else (1, 2))
 
 
 def _passages(items: Items, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield (texts, items, first words, ends) of the passages where items may lie, all of a text's at once."""
-    hashes, at = (np.concatenate(x) for x in zip(*(_pairs(words, firsts, distance) for distance in (1, 2))))
+    hashes, at = (np.concatenate(x) for x in zip(*(_pairs(words, firsts, distance) for distance in items.distances)))
     near = np.flatnonzero(items.maybe[hashes & np.uint64(len(items.maybe) - 1)])
     hashes, at = hashes[near], at[near]
     low = np.searchsorted(items.seeds, hashes)
