@@ -22,7 +22,7 @@ from wardline.llm.packing import pack, tokenized_pieces
 from wardline.llm.personal_data import find_personal_data, redact
 from wardline.llm.quality_rules import quality_verdicts
 from wardline.operators.skew import join_grouped
-from wardline.session import shared_dir
+from wardline.session import shared_dir, stored
 
 SEQUENCE_TOKENS, END_ID = 4096, 1
 # Marks the column of row keys in its metadata, which Parquet files keep.
@@ -60,7 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest doc_id of every group of near duplicates; one with a null doc_id only if all are null."""
     docs, key = _keyed(docs)
     groups = near_duplicate_components(docs, words=5, percent=80, id=key).select(F.col(key).alias("row"), "component_id")
-    members = docs.select("doc_id", F.col(key).alias("row")).join(groups, "row").checkpoint()
+    members = stored(docs.select("doc_id", F.col(key).alias("row")).join(groups, "row"))
     firsts = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
     others = join_grouped(members, firsts, ["component_id"]).where("row <> first")
     return without_keys(docs, others.select(F.col("row").alias(key)), key)

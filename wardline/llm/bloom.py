@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import anti_join
-from wardline.session import shared_dir
+from wardline.operators.skew import BROADCAST_ROWS, anti_join
+from wardline.session import stored
 
 WORDS = 8
 BITS_PER_KEY = 12
@@ -75,10 +75,16 @@ def possibly_with_keys(rows: DataFrame, keys: DataFrame, key: str, max_bytes: in
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str, max_bytes: int = 16 << 20) -> DataFrame:
     """The rows whose `key` isn't in that column of `unwanted`.
 
-    Only rows that pass the filter are shuffled: those to be dropped and a few more.
-    `rows` is read twice, so it should be a stored table.
+    Keys that pass the filter though they aren't unwanted are few.  They are found first, by
+    `key` alone, and broadcast, so whole rows stay where they are.  Only if they are too many for that
+    are the rows that pass the filter shuffled.  `rows` is read twice, so it should be a stored table.
     """
-    shared_dir(rows.sparkSession)
-    unwanted = unwanted.select(key).distinct().checkpoint()
+    unwanted = stored(unwanted.select(key).where(F.col(key).isNotNull()).distinct())
     tested, hit = _tested(rows, unwanted, key, max_bytes)
-    return tested.where(~hit).drop(*ADDED).unionByName(anti_join(tested.where(hit).drop(*ADDED), unwanted, key))
+    hit &= F.col(key).isNotNull()
+    spared = stored(anti_join(tested.where(hit).select(key), unwanted, key).distinct())
+    if spared.count() > BROADCAST_ROWS:
+        return tested.where(~hit).drop(*ADDED).unionByName(anti_join(tested.where(hit).drop(*ADDED), unwanted, key))
+    spared = spared.select(F.col(key).alias("__spared"))
+    kept = tested.join(F.broadcast(spared), F.col(key) == F.col("__spared"), "left")
+    return kept.where(~hit | F.col("__spared").isNotNull()).drop(*ADDED, "__spared")

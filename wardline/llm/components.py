@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.skew import join_grouped
-from wardline.session import shared_dir
+from wardline.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,12 +14,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps that re-hang every node below the smallest neighbour it knows,
     until nothing moves: O(log n) rounds, each a grouped minimum and a join that can split
-    a node with very many neighbours, with lineage cut in the shared checkpoint folder.  Self-links and repeated links change
-    nothing beyond listing their ids; null ends are ignored.
+    a node with very many neighbours, with lineage cut after each.  Self-links and repeated
+    links change nothing beyond listing their ids; null ends are ignored.
     """
-    shared_dir(links.sparkSession)
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         # Every larger neighbour of a node hangs below the node's smallest neighbour.
@@ -30,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Every smaller neighbour of a node, and the node itself, hang below the smallest.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = join_grouped(large, least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = small.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        edges = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -31,7 +31,7 @@ from wardline.llm.bloom import possibly_with_keys, without_keys
 from wardline.llm.components import connected_components
 from wardline.llm.words import mix, shingle_hashes, text_slices, word_hashes, word_spans
 from wardline.operators.skew import anti_join, join_grouped
-from wardline.session import shared_dir
+from wardline.session import shared_dir, stored
 
 BAND_ROWS = 6
 LOW_BITS = 4
@@ -219,8 +219,8 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
 
     # Most band values occur once; only the others' rows are dealt to groups.
     in_band = leaders.select("id", "n_shingles", F.explode("bands").alias("band"))
-    repeated = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band").checkpoint()
-    in_band = possibly_with_keys(in_band, repeated, "band").checkpoint()
+    repeated = stored(in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"))
+    in_band = stored(possibly_with_keys(in_band, repeated, "band"))
     groups = (
         in_band.groupBy("band")
         .agg(
@@ -232,7 +232,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         .where("n > 1")
         .select("band", F.xxhash64("n", "x", "y").alias("group"), F.ceil(F.col("size") / GROUP_SHINGLES).cast("int").alias("parts"))
     )
-    members = join_grouped(in_band, groups, ["band"]).groupBy("id").agg(F.collect_set(F.struct("group", "parts")).alias("g")).checkpoint()
+    members = stored(join_grouped(in_band, groups, ["band"]).groupBy("id").agg(F.collect_set(F.struct("group", "parts")).alias("g")))
     signatures = possibly_with_keys(leaders.select("id", "n_shingles", "signature"), members, "id")
     cells = (
         members.join(signatures, "id")
@@ -245,7 +245,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         _chooser(percent), "id long, signature binary, groups array<long>, group long, part int, i int, j int"
     )
     chosen = chosen.groupBy("id", "signature").agg(F.first("groups").alias("groups"), F.collect_list(F.struct("group", "part", "i", "j")).alias("cells"))
-    chosen = chosen.checkpoint()
+    chosen = stored(chosen)
     # Texts without candidates stay where they are.
     rows = (
         possibly_with_keys(texts, chosen, "id")
